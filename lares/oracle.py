@@ -1,0 +1,10 @@
+"""Reference SQL collected from the job modules, for checking jobs against DuckDB."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL over the input tables registered as views."""
+    from lares.jobs import sql_reference
+
+    return dict(sql_reference.REFERENCE_SQL)
