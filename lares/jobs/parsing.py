@@ -135,14 +135,12 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_price_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (url, address, price_text) with its first day and how often it was seen."""
-    complete = clean.drop_incomplete(clean.parse_rows(raw_plan(spark, tables_dir))).select(*clean.PARSED_COLUMNS)
-    versions = clean.dedupe_versions(complete)
+    versions = clean.versions_from_raw(raw_plan(spark, tables_dir))
     return versions.select(*clean.VERSION_KEY, "snapshot_date", "seen")
 
 
 def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    complete = clean.drop_incomplete(clean.parse_rows(raw_plan(spark, tables_dir)))
-    return clean.dedupe_versions(complete, tie_columns=["features_raw"]).drop("seen")
+    return clean.versions_from_raw(raw_plan(spark, tables_dir)).drop("seen")
 
 
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +202,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = landing(spark, tables_dir)
     raw = clean.landing_to_raw(rows)
     priced = clean.with_price_text(raw)
-    complete = clean.drop_incomplete(clean.parse_rows(raw))
+    complete = clean.complete_versions(raw)
     context = clean.raw_to_context(raw)
     addresses = geo.distinct_addresses(context)
     resolved = geo.geocode(addresses, candidates(spark, tables_dir)).where(F.col("lat").isNotNull())
@@ -219,7 +217,11 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("resolved", resolved),
         ("trust", trust),
     ]
-    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages]
+    def rows_of(name, df):
+        total = F.sum("sightings") if name == "complete" else F.count(F.lit(1))
+        return df.agg(total.cast("long").alias("rows")).select(F.lit(name).alias("stage"), "rows")
+
+    counts = [rows_of(name, df) for name, df in stages]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -20,7 +20,7 @@ from lares.functions.parsers import (
 )
 from lares.functions.text import parse_snapshot_date
 from lares.schemas import CONTEXT_COLUMNS, FEATURE_COLUMNS, LANDING_COLUMNS
-from lares.session import ensure_checkpoint_dir
+from lares.session import scratch_path
 
 HEADER_URL = "Link_Apto"
 VERSION_KEY = ["url", "address", "price_text"]
@@ -57,7 +57,7 @@ def enrich(df: DataFrame, features_col: str = "features_raw") -> DataFrame:
     return df.withColumns(feature_columns(features_col))
 
 
-def parse_rows(raw: DataFrame) -> DataFrame:
+def parse_rows(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Priced raw rows with address, neighbourhood and features parsed; feature text kept for tie-breaks."""
     priced = with_price_text(raw)
     parsed = enrich(priced).withColumns(
@@ -66,7 +66,35 @@ def parse_rows(raw: DataFrame) -> DataFrame:
             "neighbourhood": parse_neighbourhood("neighbourhood_raw"),
         }
     )
-    return parsed.select(*PARSED_COLUMNS, "features_raw")
+    return parsed.select(*PARSED_COLUMNS, "features_raw", *carry)
+
+
+# Every parsed column is a function of these texts alone.
+SIGHTING_TEXTS = ["url", "address_raw", "neighbourhood_raw", "price_raw", "features_raw"]
+
+
+def collapse_sightings(raw: DataFrame) -> DataFrame:
+    """One row per distinct dated, priced text tuple: its first day and how many lines carried it.
+
+    A listing is seen on most days of its life with the same texts, so this
+    aggregate (combined map-side before its shuffle) shrinks the input to the
+    parsers from daily sightings to distinct versions. Rows without a day or a
+    price are left out here because the later steps drop them anyway.
+    """
+    dated = raw.where(F.col("snapshot_date").isNotNull() & F.col("price_raw").isNotNull())
+    return dated.groupBy(*SIGHTING_TEXTS).agg(
+        F.min("snapshot_date").alias("snapshot_date"), F.count(F.lit(1)).alias("sightings")
+    )
+
+
+def complete_versions(raw: DataFrame) -> DataFrame:
+    """Parsed, complete rows of each distinct text tuple, with their sighting counts."""
+    return drop_incomplete(parse_rows(collapse_sightings(raw), carry=("sightings",)))
+
+
+def versions_from_raw(raw: DataFrame) -> DataFrame:
+    """Price versions with ``seen``: parse each distinct text tuple once, then de-duplicate."""
+    return dedupe_versions(complete_versions(raw), tie_columns=["features_raw"], weight="sightings")
 
 
 def drop_incomplete(parsed: DataFrame) -> DataFrame:
@@ -74,17 +102,19 @@ def drop_incomplete(parsed: DataFrame) -> DataFrame:
     return parsed.na.drop(how="any", subset=PARSED_COLUMNS)
 
 
-def dedupe_versions(complete: DataFrame, tie_columns: list[str] | None = None) -> DataFrame:
+def dedupe_versions(
+    complete: DataFrame, tie_columns: list[str] | None = None, weight: str | None = None
+) -> DataFrame:
     """One row per (url, address, price_text): the earliest day, then the smallest tie columns.
 
-    Adds ``seen``, the number of rows folded into each version. Written as an
-    aggregate so repeated sightings collapse map-side before the shuffle.
+    Adds ``seen``, the number of rows folded into each version (the sum of
+    ``weight`` when rows stand for several lines). Written as an aggregate so
+    repeated sightings collapse map-side before the shuffle.
     """
-    rest = [c for c in complete.columns if c not in VERSION_KEY and c != "snapshot_date"]
+    rest = [c for c in complete.columns if c not in VERSION_KEY and c not in ("snapshot_date", weight)]
     order = ["snapshot_date", *(tie_columns or []), *[c for c in rest if c not in (tie_columns or [])]]
-    first = complete.groupBy(*VERSION_KEY).agg(
-        F.min(F.struct(*order)).alias("first"), F.count(F.lit(1)).alias("seen")
-    )
+    seen = F.sum(weight) if weight else F.count(F.lit(1))
+    first = complete.groupBy(*VERSION_KEY).agg(F.min(F.struct(*order)).alias("first"), seen.alias("seen"))
     return first.select(*VERSION_KEY, *[F.col(f"first.{c}").alias(c) for c in order], "seen")
 
 
@@ -131,23 +161,25 @@ def cast_context(versions: DataFrame) -> DataFrame:
     return typed.select(*CONTEXT_COLUMNS)
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder and continue from the stored rows.
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and continue from it.
 
     Used before numbering: the numbering joins the rows with their own group
     sizes, and planning that join over the full parsing expressions is far
-    slower than over a stored table. The stored rows also make the ids
-    stable if a later task is retried.
+    slower than over a stored table. The stored rows also cut the lineage, so
+    a lost executor never recomputes the parse, and keep ids stable when a
+    later task is retried.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def raw_to_context(raw: DataFrame, buckets: int | None = None) -> DataFrame:
     """The full context build: parse, drop unpriced and incomplete rows, keep one row per
     price version (earliest day, smallest feature text), stage it, number and cast."""
-    complete = drop_incomplete(parse_rows(raw))
-    versions = stage(dedupe_versions(complete, tie_columns=["features_raw"]).drop("seen"))
+    versions = stage(versions_from_raw(raw).drop("seen"))
     return cast_context(assign_ids(versions, key_cols=VERSION_KEY, buckets=buckets))
 
 

@@ -76,8 +76,8 @@ def build_context(spark: SparkSession, raw_path: str, context_path: str) -> dict
 
     raw = pq.read_layer(spark, raw_path)
     before, after = Observation("complete"), Observation("versions")
-    complete = clean.drop_incomplete(clean.parse_rows(raw)).observe(before, F.count(F.lit(1)).alias("rows"))
-    versions = clean.dedupe_versions(complete, tie_columns=["features_raw"]).drop("seen")
+    complete = clean.complete_versions(raw).observe(before, F.sum("sightings").alias("rows"))
+    versions = clean.dedupe_versions(complete, tie_columns=["features_raw"], weight="sightings").drop("seen")
     versions = clean.stage(versions.observe(after, F.count(F.lit(1)).alias("rows")))
     context = clean.cast_context(clean.assign_ids(versions, key_cols=clean.VERSION_KEY))
     pq.overwrite_partitioned(context, context_path)
