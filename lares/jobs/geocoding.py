@@ -128,3 +128,11 @@ def geocode_from_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Context addresses resolved from the latest usable logged reply of their query."""
     addresses = geo.distinct_addresses(context_plan(spark, tables_dir))
     return geo.geocode_from_replies(addresses, table(spark, tables_dir, "geocode_replies"))
+
+
+# DuckDB statement of best_geocode_candidate: the smallest-rank point per query.
+BEST_CANDIDATE_SQL = """
+SELECT query, arg_min(lat, rank) AS lat, arg_min(lon, rank) AS lon
+FROM gazetteer
+GROUP BY query
+"""

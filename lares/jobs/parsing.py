@@ -226,3 +226,26 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# DuckDB statements of the header filter and the strict day parse.
+HEADER_FREE_LANDING_SQL = """
+SELECT file_name, arrived_at, snapshot_date, url, address_raw, neighbourhood_raw, price_raw, features_raw
+FROM landing_rows
+WHERE url IS DISTINCT FROM 'Link_Apto'
+"""
+
+SNAPSHOT_DAY_SQL = """
+SELECT snapshot_date,
+       CASE WHEN regexp_full_match(snapshot_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+            THEN CAST(try_strptime(snapshot_date, '%d/%m/%Y') AS DATE) END AS day
+FROM (SELECT DISTINCT snapshot_date FROM landing_rows)
+"""
+
+LOADED_DAYS_SQL = """
+SELECT DISTINCT CAST(try_strptime(snapshot_date, '%d/%m/%Y') AS DATE) AS snapshot_date
+FROM landing_rows
+WHERE url IS DISTINCT FROM 'Link_Apto'
+  AND regexp_full_match(snapshot_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+  AND try_strptime(snapshot_date, '%d/%m/%Y') IS NOT NULL
+"""

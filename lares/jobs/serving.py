@@ -82,3 +82,10 @@ def furnished_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each profile's furnishing wish as the stored label."""
     profiles = table(spark, tables_dir, "buyer_profiles")
     return profiles.select("profile_id", label(F.col("furnished")).alias("label"))
+
+
+# DuckDB statement of furnished_label.
+FURNISHED_LABEL_SQL = """
+SELECT profile_id, CASE WHEN furnished THEN 'Sim' ELSE 'Não' END AS label
+FROM buyer_profiles
+"""
