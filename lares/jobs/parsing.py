@@ -187,11 +187,20 @@ def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate number of distinct addresses per neighbourhood (HyperLogLog++, 1% target error)."""
+    """Approximate number of distinct addresses per neighbourhood.
+
+    A DataSketches HLL sketch per neighbourhood (lgConfigK 14, about 0.8%
+    relative standard error), merged map-side like any partial aggregate. Small
+    groups stay in the sketch's exact coupon mode, so counts in the tens are
+    exact; the hot neighbourhood costs one sketch, not one task of addresses.
+    """
     context = context_plan(spark, tables_dir)
-    return context.groupBy("neighbourhood").agg(
-        F.approx_count_distinct("address", rsd=0.01).cast("long").alias("addresses")
-    )
+    sketch = F.hll_sketch_agg("address", ADDRESS_SKETCH_LG_K)
+    return context.groupBy("neighbourhood").agg(F.hll_sketch_estimate(sketch).cast("long").alias("addresses"))
+
+
+# Sketch size for the distinct-address estimate: 2^14 buckets.
+ADDRESS_SKETCH_LG_K = 14
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
