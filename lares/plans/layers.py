@@ -43,13 +43,6 @@ class LayerPaths:
         )
 
 
-@dataclass
-class StageCounts:
-    """Row counts observed while a build ran."""
-
-    counts: dict
-
-
 # ---- raw ------------------------------------------------------------------
 
 
