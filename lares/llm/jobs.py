@@ -8,8 +8,9 @@ embedding).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lares.llm import mixing, packing, pivots, simhash, tokenfiles, toxicity
+from lares.llm import mixing, ngrams, packing, pivots, quality, secrets, simhash, tokenfiles, toxicity
 from lares.llm.tokens import tokenizer_file
 from lares.session import scratch_path
 
@@ -54,3 +55,21 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best inner products of every twentieth embedding with all others."""
     return pivots.nearest_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places in documents that look like secrets, each with the forest's verdict; values are cut short."""
+    found = secrets.scan_secrets(table(spark, tables_dir, "documents"))
+    shown = F.concat(F.substring("value", 1, 4), F.lit("..."))
+    return found.select("doc_id", "at", F.length("value").alias("length"), shown.alias("value"), "chance", "secret")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document and whether the certified rules keep it."""
+    return quality.judge_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a fifth, drawn by a checksum of the id, is held out of training."""
+    docs = table(spark, tables_dir, "documents")
+    return ngrams.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
