@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lares.llm import mixing, ngrams, packing, pivots, quality, secrets, simhash, tokenfiles, toxicity
+from lares.llm import mixing, ngrams, packing, passages, pivots, quality, secrets, simhash, tokenfiles, toxicity
 from lares.llm.tokens import tokenizer_file
 from lares.session import scratch_path
 
@@ -73,3 +73,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document; a fifth, drawn by a checksum of the id, is held out of training."""
     docs = table(spark, tables_dir, "documents")
     return ngrams.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.repeated_passages(table(spark, tables_dir, "documents"))

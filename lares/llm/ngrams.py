@@ -139,12 +139,12 @@ class Ranges:
 
 
 def count_ranges(
-    docs: DataFrame, keys_of: Callable, bounds: np.ndarray, root: str
+    docs: DataFrame, keys_of: Callable, bounds: np.ndarray, root: str, least: int = 1
 ) -> tuple[Ranges, np.ndarray]:
     """Count what ``keys_of(texts)`` gives over all texts and store it by ranges of keys.
 
-    ``keys_of`` returns keys and counts. Also returns how many keys were seen
-    once, twice, three and four times.
+    ``keys_of`` returns keys and counts. Keys counted fewer than ``least`` times
+    are not stored. Also returns how many stored keys have counts 1, 2, 3 and 4.
     """
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,8 +171,9 @@ def count_ranges(
 
         def store() -> pd.DataFrame:
             keys, counts = merge(*(np.concatenate(side) for side in zip(*held)))
+            keys, counts = keys[counts >= least], counts[counts >= least]
             write_array(f"{root}/keys-{current}", keys)
-            write_array(f"{root}/counts-{current}", counts.astype("<u4" if counts.max() < 2**32 else "<u8"))
+            write_array(f"{root}/counts-{current}", counts.astype("<u4" if counts.max(initial=0) < 2**32 else "<u8"))
             seen = np.bincount(np.minimum(counts, 5), minlength=5)
             return pd.DataFrame([(current, len(keys), int(counts.sum()), *seen[1:5])], columns=STORED)
 
@@ -206,6 +207,11 @@ def word_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(map(word_hash, seen), "<u8", len(seen)), np.fromiter(seen.values(), "i8", len(seen))
 
 
+def even_bounds(ranges: int) -> np.ndarray:
+    """Keys that cut all 64-bit hashes into equal ranges."""
+    return np.array([k * 2**64 // ranges for k in range(1, ranges)], "<u8")
+
+
 class Vocabulary:
     """Ids and counts of words; a worker remembers the words it has met."""
 
@@ -366,8 +372,7 @@ def fit_pairs(docs: DataFrame) -> PairModel:
     spark = docs.sparkSession
     root = scratch_path(spark, "pair-model")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    even = np.array([k * 2**64 // parts for k in range(1, parts)], "<u8")
-    words, _ = count_ranges(docs, word_counts, even, f"{root}/words")
+    words, _ = count_ranges(docs, word_counts, even_bounds(parts), f"{root}/words")
     vocabulary = Vocabulary(words)
 
     def pair_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -241,3 +241,18 @@ def near_duplicates(docs: DataFrame, size: int = 4) -> DataFrame:
     return prints.join(ids, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one(docs: DataFrame, size: int = 4) -> DataFrame:
+    """``docs`` with one row of each near-duplicate component, that of the smallest doc_id.
+
+    Of rows that share this id one stays, whichever. Rows with a null doc_id all
+    stay, since nothing tells them apart.
+    """
+    groups = stage(near_duplicates(docs, size), "groups")
+    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = stage(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1"), "repeated")
+    if not repeated.isEmpty():
+        single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(single)
+    return kept.select(docs.columns)

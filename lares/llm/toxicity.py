@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W_]+")
@@ -25,7 +25,7 @@ STEMS = (4, 6)
 SAMPLE_PER_CLASS = 6000
 
 # Expected severity from which on a text counts as toxic.
-REJECT_FROM = 0.5
+REJECT_FROM = 0.3
 
 CACHE_ENTRIES = 500_000
 
@@ -163,22 +163,30 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     return fit_texts(rows["text"].tolist(), toxic, weight[toxic.astype(int)])
 
 
-def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
-    """doc_id, expected severity and whether it reaches REJECT_FROM, for every row.
-
-    A null or empty text has no features and the severity of a text without any.
-    """
+def severity(text: Column, model: OrdinalModel) -> Column:
+    """Expected severity of a text column. A null or empty text scores like one without features."""
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = _Weights(model.weights)
-        for frame in frames:
+        for texts in batches:
             out = []
-            for text in frame["text"]:
+            for text in texts:
                 found: set[str] = set()
                 for hit in filter(None, map(table.__getitem__, set((text or "").lower().split()))):
                     found |= hit
                 out.append(model.severity(sum(model.weights[f] for f in found)))
-            severity = np.array(out, "float64")
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "severity": severity, "toxic": severity >= REJECT_FROM})
+            yield pd.Series(out, dtype="float64")
+
+    return score(text)
+
+
+def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
+    """doc_id, expected severity and whether it reaches REJECT_FROM, for every row."""
+    scored = docs.select("doc_id", severity(F.col("text"), model).alias("severity"))
+    return scored.withColumn("toxic", F.col("severity") >= REJECT_FROM)
+
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, severity double, toxic boolean")
+def drop_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:
+    """The rows of ``docs`` whose expected severity stays below REJECT_FROM, unchanged."""
+    return docs.where(severity(F.col("text"), model) < REJECT_FROM)
