@@ -9,6 +9,7 @@ shared folder and read again, so a lost executor never costs an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lares.llm import mixing, packing, secrets, simhash, toxicity
 from lares.llm.jobs import PACKING_VOCABULARY, SEQUENCE_TOKENS, table
@@ -28,7 +29,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by a mark."""
-    return secrets.mask_secrets(docs)
+    masked = secrets.mask_secrets(docs)
+    changed = F.contains("text", F.lit(secrets.MASK))
+    return masked.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
