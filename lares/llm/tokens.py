@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
 from tokenizers import Tokenizer
 
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -22,9 +23,20 @@ EDGE = re.compile(f"^[{WHITE}]|[{WHITE}]$")
 BARE, WHOLE = "\x01", "\x02"
 LINE = "\n"
 
+# A mark after a letter never joins it.
+MARKS = frozenset(",.;:!?|")
+
+# Put between words that are encoded in one go, and how many those are.
+DIGIT = " 0"
+ASCII_DIGIT = re.compile("[0-9]")
+LINE_WORDS = 64
+
 # Entries of a worker's cache, about 200 bytes each; it starts anew beyond.
 CACHE_ENTRIES = 800_000
 
+# Characters of text that are cut into pieces at a time.
+CHUNK = 500_000
+
 ID_BYTES = 4
 
 
@@ -33,6 +45,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def has_digit(word: str) -> bool:
+    return bool(ASCII_DIGIT.search(word)) or not word.isascii() and any(map(str.isnumeric, word))
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
@@ -43,14 +59,28 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("Az") == "az"
+        self.digit = self.tokenizer.encode(DIGIT, add_special_tokens=False).ids[-1]
         self.known: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; a null text has none."""
+        out: list[bytes] = []
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= CHUNK:
+                out += self._encode(group)
+                group, size = [], 0
+        return out + self._encode(group)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHE_ENTRIES:
             self.known.clear()
-        cut = [self._pieces(text or "") for text in texts]
-        self._learn({piece for pieces in cut for piece in pieces})
+        cut = [self._pieces(text) for text in texts]
+        self._learn(set().union(*cut))
         out = []
         for text, pieces in zip(texts, cut):
             try:
@@ -61,15 +91,23 @@ class TextEncoder:
                 out.append(b"".join(map(self.known.__getitem__, runs)))
         return out
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
+    def _pieces(self, text: str) -> list[str]:
         if not text:
             return []
         if BARE in text or WHOLE in text:
             return [WHOLE + run for run in RUNS.findall(text)]
+        if self.lowers and text.isascii():
+            text = text.lower()
         return (BARE + text).replace(LINE, f" {LINE} {BARE}").split(" ")
 
     def _learn(self, pieces: set[str]) -> None:
+        new = [piece for piece in pieces if piece not in self.known]
+        marked = [p for p in new if p[-1:] in MARKS and p[-2:-1].isalpha() and not EDGE.search(p.lstrip(BARE + WHOLE))]
+        self._add(set(new).difference(marked).union(p[:-1] for p in marked).union(BARE + m for m in MARKS))
+        for piece in marked:
+            self.known[piece] = self.known[piece[:-1]] + self.known[BARE + piece[-1]]
+
+    def _add(self, pieces: set[str]) -> None:
         new, plain = [], []
         for piece in pieces:
             if piece in self.known:
@@ -81,8 +119,28 @@ class TextEncoder:
                 continue
             new.append(piece)
             plain.append(word if mark in (BARE, WHOLE) or piece == LINE else " " + word)
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.known[piece] = b"".join(i.to_bytes(ID_BYTES, "little") for i in found.ids)
+        self.known.update(zip(new, self._encode_words(plain)))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words are encoded a line at a time with a digit between them, which is a token of its own."""
+        if any(map(has_digit, words)):
+            plain = [word for word in words if not has_digit(word)]
+            single = [word for word in words if has_digit(word)]
+            found = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
+            ids = dict(zip(single, (np.array(word.ids, "<u4").tobytes() for word in found)))
+            ids.update(zip(plain, self._encode_words(plain)))
+            return [ids[word] for word in words]
+        lines = [words[at : at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
+        joined = self.tokenizer.encode_batch_fast([DIGIT.join(line) + DIGIT for line in lines], add_special_tokens=False)
+        out: list[bytes] = []
+        for line, found in zip(lines, joined):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == self.digit).tolist()
+            data, at = ids.tobytes(), 0
+            for end in ends:
+                out.append(data[at * ID_BYTES : end * ID_BYTES])
+                at = end + 1
+        return out
 
 
 _encoders: dict[str, TextEncoder] = {}
