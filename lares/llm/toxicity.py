@@ -9,7 +9,9 @@ a bounded sample of labelled rows; every text is scored whole.
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +24,7 @@ WORD = re.compile(r"[^\W_]+")
 STEMS = (4, 6)
 
 # Labelled rows per class that a model is fitted on.
-SAMPLE_PER_CLASS = 6000
+SAMPLE_PER_CLASS = 4000
 
 # Expected severity from which on a text counts as toxic.
 REJECT_FROM = 0.3
@@ -73,14 +75,17 @@ class _Weights(dict):
         return found
 
 
-def select_features(texts: list[set[str]], toxic: np.ndarray, least: int = 3, ratio: float = 8.0) -> dict[str, int]:
+def select_features(texts: list[str | None], toxic: np.ndarray, least: int = 3, ratio: float = 8.0) -> dict[str, int]:
     """Features in at least ``least`` toxic texts and ``ratio`` times as common there as in clean ones."""
-    seen: dict[str, list[int]] = {}
-    for found, bad in zip(texts, toxic):
-        for f in found:
-            seen.setdefault(f, [0, 0])[int(bad)] += 1
+    bad: Counter[str] = Counter()
+    for text in itertools.compress(texts, toxic):
+        bad.update(text_features(text))
+    bad = Counter({f: n for f, n in bad.items() if n >= least})
+    clean: Counter[str] = Counter()
+    for text in itertools.compress(texts, ~toxic):
+        clean.update(text_features(text) & bad.keys())
     n_bad, n_clean = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
-    kept = [f for f, (c, b) in seen.items() if b >= least and b / n_bad >= ratio * (c + 0.5) / n_clean]
+    kept = [f for f, n in bad.items() if n / n_bad >= ratio * (clean[f] + 0.5) / n_clean]
     return {f: k for k, f in enumerate(sorted(kept))}
 
 
@@ -132,11 +137,10 @@ def fit_ordinal(
 def fit_texts(texts: list[str | None], toxic: np.ndarray, weight: np.ndarray | None = None) -> OrdinalModel:
     """Fit a model on texts and 0/1 labels; one class alone gives a model that never rejects."""
     toxic = np.asarray(toxic).astype(bool)
-    found = [text_features(t) for t in texts]
-    names = select_features(found, toxic)
+    names = select_features(texts, toxic)
     if not names:
         return OrdinalModel({}, [40.0])
-    pairs = [(k, names[f]) for k, features in enumerate(found) for f in features if f in names]
+    pairs = [(k, names[f]) for k, text in enumerate(texts) for f in text_features(text) & names.keys()]
     rows, columns = np.array(pairs).T
     grades = severity_grades(np.bincount(rows, minlength=len(texts)), toxic)
     weight = np.ones(len(texts)) if weight is None else weight
