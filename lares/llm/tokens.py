@@ -32,10 +32,10 @@ ASCII_DIGIT = re.compile("[0-9]")
 LINE_WORDS = 64
 
 # Entries of a worker's cache, about 200 bytes each; it starts anew beyond.
-CACHE_ENTRIES = 800_000
+CACHE_ENTRIES = 1_000_000
 
 # Characters of text that are cut into pieces at a time.
-CHUNK = 500_000
+CHUNK = 2_000_000
 
 ID_BYTES = 4
 
