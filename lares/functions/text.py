@@ -126,13 +126,12 @@ def decode_geocode_reply(col) -> Column:
 
 
 _DECIMAL = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
-_SPECIAL = r"^\s*[+-]?(?i:nan|inf|infinity)\s*$"
 
 
 def to_double(col) -> Column:
-    """Decimal text (or nan/inf) as DOUBLE; NULL for anything else."""
+    """Decimal text as DOUBLE; NULL for anything else, nan and inf included."""
     x = as_col(col)
-    return F.when(x.rlike(_DECIMAL) | x.rlike(_SPECIAL), try_double(x))
+    return F.when(x.rlike(_DECIMAL), try_double(x))
 
 
 def split_coordinates(col) -> tuple[Column, Column]:

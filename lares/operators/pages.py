@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lares.functions import dom
-from lares.functions.common import try_int
+from lares.functions.parsers import strict_int
 from lares.functions.text import (
     format_snapshot_date,
     negate_features,
@@ -136,12 +136,12 @@ def read_search_pages(pages: DataFrame, sel: Selectors = DEFAULT_SELECTORS) -> D
 
 def page_count(search: DataFrame) -> DataFrame:
     """Number of result pages read from the pager anchor (NULL when missing or not an integer)."""
-    return search.select("page_id", try_int(F.trim(F.col("pager"))).alias("page_count"))
+    return search.select("page_id", strict_int("pager").alias("page_count"))
 
 
 def expand_page_urls(search: DataFrame, sel: Selectors = DEFAULT_SELECTORS) -> DataFrame:
     """URLs of every result page of a crawl, from its first page's URL and page count."""
-    first = page_count(search).join(search.select("page_id", "url"), "page_id").where(
+    first = search.select("page_id", "url", strict_int("pager").alias("page_count")).where(
         F.col("url").endswith(sel.page_param + "1") & (F.col("page_count") >= 1)
     )
     template = F.expr("substring(url, 1, length(url) - 1)")

@@ -20,7 +20,8 @@ from lares.functions.text import furnished_label
 from lares.schemas import CEILINGS, SERVING_COLUMNS
 
 METRO_SLIDER_MAX = 700
-MAX_COUNT = 9  # counts are parsed from one digit
+# Bedroom and suite counts from here on share a join key; the real counts are compared after the join.
+SHARED_COUNT = 9
 
 
 @dataclass(frozen=True)
@@ -98,9 +99,9 @@ def default_profile(bounds_row: DataFrame) -> DataFrame:
 
 
 def _count_range(ceiling: str) -> Column:
-    """Counts 0..ceiling a profile allows; NULL (no rows) for a NULL or negative ceiling."""
+    """Join keys of the counts a profile allows; NULL (no rows) for a NULL or negative ceiling."""
     top = F.col(ceiling)
-    return F.when(top >= 0, F.sequence(F.lit(0), F.least(top, F.lit(MAX_COUNT))))
+    return F.when(top >= 0, F.sequence(F.lit(0), F.least(top, F.lit(SHARED_COUNT))))
 
 
 def match_profiles(serving: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -119,11 +120,13 @@ def match_profiles(serving: DataFrame, profiles: DataFrame) -> DataFrame:
 
     rest = F.lit(True)
     for column, ceiling in CEILINGS:
-        if column not in ("bedrooms", "suites"):
-            rest = rest & (F.col(column) <= F.col(ceiling))
+        rest = rest & (F.col(column) <= F.col(ceiling))
 
-    keys = (F.col("furnished") == F.col("p_furnished")) & (F.col("bedrooms") == F.col("p_bedrooms")) & (
-        F.col("suites") == F.col("p_suites")
+    shared = lambda count: F.least(F.col(count), F.lit(SHARED_COUNT))
+    keys = (
+        (F.col("furnished") == F.col("p_furnished"))
+        & (shared("bedrooms") == F.col("p_bedrooms"))
+        & (shared("suites") == F.col("p_suites"))
     )
     named = expanded.where(F.col("p_neighbourhood").isNotNull())
     anywhere = expanded.where(F.col("p_neighbourhood").isNull())

@@ -200,7 +200,7 @@ def replay_days(
     trust_path: str,
     flat_path: str,
 ) -> DataFrame:
-    """Replay the daily trust increment (new_addresses scope) day by day from an empty trust.
+    """Replay the daily trust increment (new_addresses scope) day by day.
 
     On day d the daily run rebuilds context from rows dated up to d and appends
     the rows at addresses trust has no point for. With a fixed gazetteer an
@@ -209,13 +209,15 @@ def replay_days(
     exactly the context rows dated d at addresses first seen on d that resolve.
     The batches are therefore computed once, in one plan over all days, and
     then appended day by day in order, each day's batch before the next, with
-    ids unique across days. Returns the final trust.
+    ids unique across days. Addresses that trust already holds are left out, so
+    a replay can be repeated. Returns the final trust.
     """
     context = clean.raw_to_context(raw)
     first_seen = context.groupBy("address").agg(F.min("snapshot_date").alias("snapshot_date"))
     resolved = geo.geocode(first_seen.select("address"), candidates).where(F.col("lat").isNotNull())
     rows = geo.attach(context.join(first_seen, ["address", "snapshot_date"]), resolved)
     trust = read_trust(spark, trust_path)
+    rows = rows.join(trust.select("address").distinct(), "address", "left_anti")
     batches = clean.stage(
         clean.assign_ids(clean.stage(rows.drop("id")), key_cols=["url", "address", "price"], start=_next_id(trust))
         .select(*TRUST_COLUMNS)
