@@ -54,6 +54,15 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
+        self.chunks: list[str] = []
+
+    def end_text(self):
+        """Close the current run of text, which the parser may hand over in several chunks."""
+        if self.chunks:
+            parent = self.stack[-1]
+            cls = RawText if parent.tag in RAW_TEXT else Text
+            parent.children.append(cls("".join(self.chunks)))
+            self.chunks = []
 
     @staticmethod
     def _attrs(attrs) -> dict[str, str]:
@@ -61,6 +70,7 @@ class _TreeBuilder(HTMLParser):
         return {k: "" if v is None else v for k, v in attrs}
 
     def handle_starttag(self, tag, attrs):
+        self.end_text()
         parent = self.stack[-1]
         node = Node(tag, self._attrs(attrs), parent)
         parent.children.append(node)
@@ -68,25 +78,29 @@ class _TreeBuilder(HTMLParser):
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
+        self.end_text()
         parent = self.stack[-1]
         parent.children.append(Node(tag, self._attrs(attrs), parent))
 
     def handle_endtag(self, tag):
+        self.end_text()
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
 
     def handle_data(self, data):
-        parent = self.stack[-1]
-        cls = RawText if parent.tag in RAW_TEXT else Text
-        parent.children.append(cls(data))
+        self.chunks.append(data)
+
+    def handle_comment(self, data):
+        self.end_text()
 
 
 def parse(html: str) -> Node:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    builder.end_text()
     return builder.root
 
 

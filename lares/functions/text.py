@@ -107,21 +107,49 @@ def geocode_query(col) -> Column:
     return F.when(x.contains("Condomínio"), rest).otherwise(x)
 
 
-def _scalar(value: Column) -> Column:
-    """A JSON value that is present and not an object or array."""
-    return value.isNotNull() & ~value.rlike(r"^[\[{]")
+def _number_text(value: Column) -> Column:
+    """A double as Python prints it: an exponent only below 0.0001 and from 1e16 on."""
+    text = value.cast("string")
+    part = lambda k: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", k)
+    sign, first, rest, power = part(1), part(2), F.regexp_replace(part(3), "^0$", ""), part(4).try_cast("int")
+    digits = F.rpad(F.concat(first, rest), 17, "0")
+    decimals = F.regexp_replace(F.substr(digits, power + 2), r"(?<=.)0+$", "")
+    whole = F.concat(sign, F.substr(digits, F.lit(1), power + 1), F.lit("."), decimals)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest)
+    mantissa = F.concat(sign, first, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    exponent = F.concat(F.when(power < 0, "e-").otherwise("e+"), F.format_string("%02d", F.abs(power)))
+    return (
+        F.when(~text.contains("E"), text)
+        .when(power.between(0, 15), whole)
+        .when(power.between(-4, -1), small)
+        .otherwise(F.concat(mantissa, exponent))
+    )
+
+
+def _coordinate(reply: Column, field: str) -> Column:
+    """A string or number field of the first hit as text; NULL for any other kind."""
+    value = F.try_variant_get(reply, f"$[0].{field}", "variant")
+    kind, text = F.schema_of_variant(value), F.try_variant_get(reply, f"$[0].{field}", "string")
+    # Whole numbers beyond a long are kept as decimals.
+    return F.when(kind.rlike(r"^(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))$"), text).when(
+        kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), _number_text(F.try_variant_get(reply, f"$[0].{field}", "double"))
+    )
 
 
 def decode_geocode_reply(col) -> Column:
-    """First hit of a geocoder reply as 'lat,lon'; '0,0' for an empty array; '-' for any failure."""
+    """First hit of a geocoder reply as 'lat,lon'; '0,0' for an empty array; '-' for any failure.
+
+    Strings are copied; numbers are written by value. A reply with anything
+    after its array fails: it must also be valid as the only item of a list and
+    as a field of an object.
+    """
     x = as_col(col)
-    hits = F.json_array_length(x)
-    lat = F.get_json_object(x, "$[0].lat")
-    lon = F.get_json_object(x, "$[0].lon")
-    return (
-        F.when(hits == 0, F.lit(NO_MATCH))
-        .when((hits > 0) & _scalar(lat) & _scalar(lon), F.concat(lat, F.lit(","), lon))
-        .otherwise(F.lit(FAILED))
+    alone = F.json_array_length(F.concat(F.lit("["), x, F.lit("]"))) == 1
+    inside = F.try_parse_json(F.concat(F.lit('{"reply":'), x, F.lit("}"))).isNotNull()
+    hits = F.when(alone & inside, F.json_array_length(x))
+    reply = F.try_parse_json(x)
+    return F.when(hits == 0, F.lit(NO_MATCH)).otherwise(
+        F.coalesce(F.when(hits > 0, F.concat(_coordinate(reply, "lat"), F.lit(","), _coordinate(reply, "lon"))), F.lit(FAILED))
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lares.functions.text import format_snapshot_date
 from lares.operators import pages as P
+from lares.operators.clean import stage
 from lares.schemas import LANDING_COLUMNS
 from lares.session import ensure_checkpoint_dir
 from lares.sources import csv as csv_io
@@ -23,10 +24,10 @@ def landing_rows_from_pages(
 ) -> tuple[DataFrame, DataFrame]:
     """Landing rows in the crawler's six-field shape, and the detail pages' extraction errors.
 
-    Each detail page is parsed once; its records feed both outputs.
+    Each detail page is parsed once and staged; both outputs read that.
     """
     links = P.listing_links(P.read_search_pages(search_pages, sel), sel)
-    detail = P.read_detail_pages(detail_pages, sel)
+    detail = stage(P.read_detail_pages(detail_pages, sel))
     records = P.assemble_records(detail)
     pairs = P.pair_links_with_pages(links, detail_pages, same_day=False)
     rows = pairs.join(records.withColumnRenamed("page_id", "detail_page_id").drop("url", "fetched_at"), "detail_page_id")

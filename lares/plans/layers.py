@@ -129,14 +129,18 @@ def trust_batch(
 
 
 def repair_flat_copy(spark: SparkSession, trust_path: str, flat_path: str) -> bool:
-    """Rebuild the flat trust copy from the partitioned one when their row counts differ."""
+    """Bring the flat trust copy in line with the partitioned one; returns whether it differed.
+
+    Rows that only the flat copy lacks are appended. If it holds rows that trust
+    does not, it is written anew.
+    """
     trust = pq.read_optional(spark, trust_path, TRUST)
     flat = pq.read_optional(spark, flat_path, TRUST)
-    if trust.count() == flat.count():
+    sound = flat.exceptAll(trust).isEmpty()
+    staged = clean.stage(trust.exceptAll(flat) if sound else trust).select(*TRUST_COLUMNS)
+    if sound and staged.isEmpty():
         return False
-    staged = scratch_path(spark, "trust-flat")
-    trust.write.parquet(staged)
-    spark.read.parquet(staged).select(*TRUST_COLUMNS).write.mode("overwrite").parquet(flat_path)
+    staged.write.mode("append" if sound else "overwrite").parquet(flat_path)
     return True
 
 

@@ -2,11 +2,14 @@
 
 from pyspark.sql import functions as F
 
-from lares.functions.text import split_coordinates
+from lares.functions import dom
+from lares.functions.text import decode_geocode_reply, split_coordinates
 from lares.jobs import common
 from lares.operators import pages, recommend
 from lares.plans import layers
+from lares.schemas import TRUST, TRUST_COLUMNS
 from lares.session import scratch_path
+from lares.sources import parquet
 
 
 def test_replay_can_be_repeated(spark, sf001):
@@ -40,3 +43,65 @@ def test_large_homes_match_by_their_real_counts(spark):
     schema = "profile_id long, neighbourhood string, furnished boolean, " + ", ".join(f"{c} int" for c in ceilings)
     found = recommend.match_profiles(serving, spark.createDataFrame(rows, schema)).collect()
     assert [r.profile_id for r in found] == [1]
+
+
+def test_reply_coordinates_keep_strings_and_write_numbers_by_value(spark):
+    """Replies made up for the test."""
+    hit = '[{{"lat": {}, "lon": "1"}}]'.format
+    expected = {
+        hit('"-23.50"'): "-23.50,1",
+        hit("-23.50"): "-23.5,1",
+        hit("23.0"): "23.0,1",
+        hit("23"): "23,1",
+        hit("2.35e1"): "23.5,1",
+        hit("0.00025"): "0.00025,1",
+        hit("0.00001"): "1e-05,1",
+        hit("12345678.5"): "12345678.5,1",
+        hit("1.5e16"): "1.5e+16,1",
+        hit("true"): "-",
+        hit("null"): "-",
+        hit("[1]"): "-",
+        hit("1") + " x": "-",
+        hit("1") + ', "b": 1': "-",
+        hit("1") + "] [": "-",
+        "[]": "0,0",
+        "[] x": "-",
+        "": "-",
+        '{"lat": 1}': "-",
+    }
+    replies = spark.createDataFrame([(r,) for r in expected], "reply string")
+    assert dict(map(tuple, replies.select("reply", decode_geocode_reply("reply")).collect())) == expected
+
+
+def test_a_bare_angle_bracket_does_not_split_text():
+    cell = dom.parse("<p>72 < 80 m²<!-- note -->new</p>").children[0]
+    assert [str(c) for c in cell.children] == ["72 < 80 m²", "new"]
+
+
+def test_flat_copy_is_repaired_row_by_row(spark):
+    root = scratch_path(spark, "flat-test")
+    trust, flat = f"{root}/trust", f"{root}/flat"
+    values = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in TRUST}
+    rows = lambda first, end: spark.range(first, end).select(
+        *[F.col("id").cast(TRUST["id"].dataType) if c == "id" else values[c] for c in TRUST_COLUMNS]
+    ).withColumn("snapshot_date", F.to_date(F.lit("2023-04-01")))
+    ids = lambda path: sorted(r.id for r in parquet.read_optional(spark, path, TRUST).collect())
+    parquet.append_partitioned(rows(0, 6), trust)
+    # Stopped before the second append; then equal counts with a wrong row.
+    parquet.append_flat(rows(0, 4), flat)
+    assert layers.repair_flat_copy(spark, trust, flat) and ids(flat) == list(range(6))
+    assert not layers.repair_flat_copy(spark, trust, flat)
+    rows(1, 7).write.mode("overwrite").parquet(flat)
+    assert layers.repair_flat_copy(spark, trust, flat) and ids(flat) == list(range(6))
+
+
+def test_a_small_batch_becomes_few_files(spark):
+    path = scratch_path(spark, "files-test")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        batch = spark.range(31).select(F.col("id").cast("string").alias("url"), F.lit("2023-04-01").alias("snapshot_date"))
+        parquet.append_partitioned(batch, path)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(spark.read.parquet(path).inputFiles()) <= 2
