@@ -2,10 +2,10 @@
 
 A job takes ``(spark, tables_dir)``, where ``tables_dir`` holds one Parquet
 table per input (``landing_rows.parquet``, ``gazetteer.parquet``, ...), and
-returns a DataFrame. Jobs that only need a layer's rows build it as one lazy
-plan from the input tables, so Catalyst sees and optimizes the whole chain;
-jobs whose point is storage write real layers under the session's checkpoint
-folder.
+returns a DataFrame. Jobs that only read a layer's rows build them as one lazy
+plan from the input tables, so Catalyst sees and optimizes the whole chain.
+Jobs that need ids stage the rows before numbering them, and jobs whose point is
+storage write real layers, both under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -64,6 +64,16 @@ def context_plan(spark: SparkSession, tables_dir: str, until: dt.date | None = N
     return clean.raw_to_context(raw)
 
 
+def context_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Context without ids, as a lazy plan."""
+    return clean.context_rows(raw_plan(spark, tables_dir))
+
+
+def located_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of a first trust run without ids, as a lazy plan."""
+    return geo.attach_best(context_rows(spark, tables_dir), candidates(spark, tables_dir))
+
+
 def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.best_candidates(table(spark, tables_dir, "gazetteer"))
 
@@ -73,13 +83,13 @@ def empty_trust(spark: SparkSession) -> DataFrame:
 
 
 def trust_plan(spark: SparkSession, tables_dir: str, until: dt.date | None = None) -> DataFrame:
-    """First trust run from an empty trust, as one lazy plan."""
+    """First trust run from an empty trust, with ids; its rows are staged before they are numbered."""
     context = context_plan(spark, tables_dir, until)
     return layers.trust_batch(context, empty_trust(spark), candidates(spark, tables_dir))
 
 
 def serving_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recommend.serving_view(trust_plan(spark, tables_dir))
+    return recommend.serving_view(located_rows(spark, tables_dir))
 
 
 def first_trust_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str, str]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +11,23 @@ from lares.jobs.common import (
     FIRST_RUN_CUTOFF,
     candidates,
     context_plan,
+    context_rows,
     first_trust_run,
+    landing_rows,
+    located_rows,
     raw_plan,
     table,
     trust_plan,
     two_runs,
 )
-from lares.operators import geo
+from lares.operators import clean, geo
 from lares.plans import layers
-from lares.schemas import TRUST_COLUMNS
+from lares.schemas import LANDING_COLUMNS, TRUST_COLUMNS
 from lares.session import scratch_path
 
+# Files from this time on reach only the second of two replays.
+LATE_FILES_FROM = dt.datetime(2023, 4, 16)
+
 
 def best_geocode_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gazetteer's top point for each search text."""
@@ -28,7 +36,7 @@ def best_geocode_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geocode_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct context address with its query and best gazetteer point (NULL if none)."""
-    addresses = geo.distinct_addresses(context_plan(spark, tables_dir))
+    addresses = geo.distinct_addresses(context_rows(spark, tables_dir))
     return geo.geocode(addresses, candidates(spark, tables_dir))
 
 
@@ -81,6 +89,18 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trust.select("snapshot_date", "url", "address", "price", "lat", "lon")
 
 
+def replay_on_existing_trust(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trust after a replay of the files that had arrived by the cut-off, then one of all files on top of it."""
+    rows = landing_rows(spark, tables_dir)
+    root = scratch_path(spark, "replay-again")
+    for arrived in (rows.where(F.col("arrived_at") < F.lit(LATE_FILES_FROM)), rows):
+        raw = clean.landing_to_raw(arrived.select(*LANDING_COLUMNS))
+        trust = layers.replay_days(
+            spark, raw, candidates(spark, tables_dir), f"{root}/trust", f"{root}/trust_flat"
+        )
+    return trust.select("snapshot_date", "url", "address", "price", "lat", "lon")
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily run end to end from landing files, starting from an empty trust."""
     from lares.jobs.storage import export_landing
@@ -94,13 +114,13 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def within_city_outline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trust rows whose point lies inside the city outline."""
-    trust = trust_plan(spark, tables_dir).select("url", "address", "snapshot_date", "price", "lat", "lon")
+    trust = located_rows(spark, tables_dir).select("url", "address", "snapshot_date", "price", "lat", "lon")
     return geo.within_outline(trust, table(spark, tables_dir, "district_outlines"), outline_id=0)
 
 
 def locate_in_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct trust point with every outline that contains it."""
-    points = trust_plan(spark, tables_dir).select("address", "lat", "lon").distinct()
+    points = located_rows(spark, tables_dir).select("address", "lat", "lon").distinct()
     hits = geo.locate(points, table(spark, tables_dir, "district_outlines"))
     return hits.select("address", "lat", "lon", F.col("outline_id").cast("int"), "name")
 
@@ -126,7 +146,7 @@ def drop_failed_geocodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geocode_from_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Context addresses resolved from the latest usable logged reply of their query."""
-    addresses = geo.distinct_addresses(context_plan(spark, tables_dir))
+    addresses = geo.distinct_addresses(context_rows(spark, tables_dir))
     return geo.geocode_from_replies(addresses, table(spark, tables_dir, "geocode_replies"))
 
 

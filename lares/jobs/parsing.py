@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lares.functions import parsers, text
-from lares.jobs.common import context_plan, landing, landing_rows, raw_plan
+from lares.jobs.common import context_plan, context_rows, landing, landing_rows, raw_plan
 from lares.operators import clean, geo
 from lares.schemas import FEATURE_COLUMNS
 
@@ -161,29 +161,29 @@ def distinct_snapshot_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unique context addresses: the whole geocoding work list of a first run."""
-    return geo.distinct_addresses(context_plan(spark, tables_dir))
+    return geo.distinct_addresses(context_rows(spark, tables_dir))
 
 
 def geocode_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each context address with the search text sent to the geocoder."""
-    return geo.with_query(geo.distinct_addresses(context_plan(spark, tables_dir)))
+    return geo.with_query(geo.distinct_addresses(context_rows(spark, tables_dir)))
 
 
 def sort_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Context rows newest day first."""
-    context = context_plan(spark, tables_dir).select("snapshot_date", "url", "address", "price")
+    context = context_rows(spark, tables_dir).select("snapshot_date", "url", "address", "price")
     return clean.newest_first(context, "url", "address", "price")
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten context rows in a fixed order."""
-    context = context_plan(spark, tables_dir).select("snapshot_date", "url", "address", "price")
+    context = context_rows(spark, tables_dir).select("snapshot_date", "url", "address", "price")
     return clean.preview(context, 10)
 
 
 def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every price change of every listing, with the price before it."""
-    return clean.price_changes(context_plan(spark, tables_dir))
+    return clean.price_changes(context_rows(spark, tables_dir))
 
 
 def approx_distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def approx_distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame
     groups stay in the sketch's exact coupon mode, so counts in the tens are
     exact; the hot neighbourhood costs one sketch, not one task of addresses.
     """
-    context = context_plan(spark, tables_dir)
+    context = context_rows(spark, tables_dir)
     sketch = F.hll_sketch_agg("address", ADDRESS_SKETCH_LG_K)
     return context.groupBy("neighbourhood").agg(F.hll_sketch_estimate(sketch).cast("long").alias("addresses"))
 

@@ -128,9 +128,9 @@ def assign_ids(
     """Number rows 0..n-1 (plus ``start``) so that a later day always gets smaller ids.
 
     Rows are spread over (day, bucket) groups by a hash of the key, numbered
-    inside each group, and each group gets an offset from a running count over
-    (day descending, bucket). No group holds a whole day, so a large day never
-    lands in one task; the offsets table has one row per (day, bucket). The
+    inside each group, and each group gets an offset: the rows of newer days plus
+    those of its day's earlier buckets. No group holds a whole day, so a large day
+    never lands in one task; only the list of days is summed in a single one. The
     numbering is deterministic for a given input, so a recomputed task gives
     the same ids. ``start`` may be an int or a one-row DataFrame column value.
     """
@@ -140,11 +140,14 @@ def assign_ids(
     group = Window.partitionBy(day_col, "_bucket").orderBy(*keys)
     numbered = bucketed.withColumn("_rn", F.row_number().over(group) - 1)
     sizes = bucketed.groupBy(day_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(F.col(day_col).desc_nulls_last(), "_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    newer_days = before(Window.orderBy(F.col(day_col).desc_nulls_last()))
+    days = sizes.groupBy(day_col).agg(F.sum("_n").alias("_n")).select(
+        day_col, F.coalesce(F.sum("_n").over(newer_days), F.lit(0)).alias("_newer")
     )
-    offsets = sizes.select(
-        day_col, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
+    same_day = before(Window.partitionBy(day_col).orderBy("_bucket"))
+    offsets = sizes.join(days, day_col).select(
+        day_col, "_bucket", (F.col("_newer") + F.coalesce(F.sum("_n").over(same_day), F.lit(0))).alias("_offset")
     )
     start_col = F.lit(start) if isinstance(start, int) else start
     joined = numbered.join(offsets, [day_col, "_bucket"])
@@ -153,12 +156,19 @@ def assign_ids(
     )
 
 
+def with_numbers(parsed: DataFrame) -> DataFrame:
+    """Add price and bedrooms as INT; text that is no number gives NULL."""
+    return parsed.withColumns({"price": strict_int("price_text"), "bedrooms": strict_int("bedrooms_text")})
+
+
 def cast_context(versions: DataFrame) -> DataFrame:
-    """The seventeen context columns in order; price and bedrooms become INT (bad text is NULL)."""
-    typed = versions.withColumns(
-        {"price": strict_int("price_text"), "bedrooms": strict_int("bedrooms_text")}
-    )
-    return typed.select(*CONTEXT_COLUMNS)
+    """The seventeen context columns in order, price and bedrooms as INT."""
+    return with_numbers(versions).select(*CONTEXT_COLUMNS)
+
+
+def context_rows(raw: DataFrame) -> DataFrame:
+    """The rows of context without ids: one lazy plan that writes nothing, for queries that only read."""
+    return with_numbers(versions_from_raw(raw)).select(*CONTEXT_COLUMNS[1:])
 
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lares.functions.text import decode_geocode_reply, geocode_query, split_coordinates
+from lares.functions.text import NO_MATCH, decode_geocode_reply, geocode_query, split_coordinates
 from lares.operators.tasks import ship_package
 
 
@@ -52,7 +52,7 @@ def known_coordinates(trust: DataFrame) -> DataFrame:
 
 def pending_addresses(context: DataFrame, trust: DataFrame) -> DataFrame:
     """Distinct context addresses with no trust row carrying a latitude."""
-    known = trust.where(F.col("lat").isNotNull()).select("address")
+    known = trust.where(F.col("lat").isNotNull()).select("address").distinct()
     return distinct_addresses(context).join(known, "address", "left_anti")
 
 
@@ -67,6 +67,20 @@ def attach(context: DataFrame, points: DataFrame) -> DataFrame:
     return context.join(points.where(F.col("lat").isNotNull()).select("address", "lat", "lon"), "address")
 
 
+def attach_best(rows: DataFrame, candidates: DataFrame, salts: int = 8) -> DataFrame:
+    """Rows with the best point of their address's query; rows without a point are left out.
+
+    ``candidates`` has one row per query. It is repeated for each of ``salts``
+    parts into which the rows of an address are dealt, so that a condominium with
+    many rows isn't one task's work.
+    """
+    dealt = rows.withColumns({"_query": geocode_query("address"), "_salt": F.pmod(F.xxhash64("url"), F.lit(salts))})
+    points = candidates.where("lat is not null").select(
+        F.col("query").alias("_query"), "lat", "lon", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("_salt")
+    )
+    return dealt.join(points, ["_query", "_salt"]).drop("_query", "_salt")
+
+
 # ---- logged service replies ---------------------------------------------
 
 
@@ -115,7 +129,8 @@ def geocode_with_resolver(
 
     The function runs inside tasks, once per distinct address, and must be safe
     to call twice because Spark may retry a task. Its reply is decoded like a
-    logged one; errors raised by the function count as failures.
+    logged one. ``outcome`` is 'found', 'none' for an empty reply list, or 'failed'
+    for an error or any other reply; only found addresses have a point.
     """
     ship_package(addresses.sparkSession)
     queries = with_query(addresses)
@@ -136,7 +151,11 @@ def geocode_with_resolver(
         [T.StructField(c, T.StringType()) for c in ("address", "query", "reply")]
     )
     replies = queries.select("address", "query").mapInPandas(call, schema)
-    return usable_replies(replies).select("address", "query", "lat", "lon")
+    decoded = decode_replies(replies)
+    found = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    outcome = F.when(F.col("coord_text") == NO_MATCH, "none").when(found, "found").otherwise("failed")
+    point = [F.when(F.col("outcome") == "found", F.col(c)).alias(c) for c in ("lat", "lon")]
+    return decoded.withColumn("outcome", outcome).select("address", "query", "outcome", *point)
 
 
 # ---- outlines -------------------------------------------------------------
@@ -197,8 +216,7 @@ def locate(points: DataFrame, outlines: DataFrame, cell_size: float = 0.05) -> D
             "cy": F.floor(F.col("lat") / cell_size).cast("long"),
         }
     )
-    # The outline table is fixed in size, so its cell index is safe to broadcast.
-    index = F.broadcast(ring_cells.drop("min_lon", "max_lon", "min_lat", "max_lat"))
+    index = ring_cells.drop("min_lon", "max_lon", "min_lat", "max_lat")
     pairs = located.join(index, ["cx", "cy"])
     inside = _crossings(F.col("edges"), F.col("lon"), F.col("lat")) % 2 == 1
     return pairs.where(inside).drop("cx", "cy", "edges")

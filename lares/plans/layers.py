@@ -214,8 +214,10 @@ def replay_days(
     The batches are therefore computed once, in one plan over all days, and
     then appended day by day in order, each day's batch before the next, with
     ids unique across days. Addresses that trust already holds are left out, so
-    a replay can be repeated. Returns the final trust.
+    a replay can be repeated; if one was stopped between the two copies, the flat
+    one is completed first. Returns the final trust.
     """
+    repair_flat_copy(spark, trust_path, flat_path)
     context = clean.raw_to_context(raw)
     first_seen = context.groupBy("address").agg(F.min("snapshot_date").alias("snapshot_date"))
     resolved = geo.geocode(first_seen.select("address"), candidates).where(F.col("lat").isNotNull())

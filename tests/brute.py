@@ -21,7 +21,8 @@ FEATURES = {
 }
 
 
-def context(folder):
+def complete(folder):
+    """Complete rows of all days, price and bedrooms as numbers."""
     df = pd.read_parquet(os.path.join(folder, "landing_rows.parquet"))
     df = df[df["url"].isna() | (df["url"] != "Link_Apto")].copy()
     df["snapshot_date"] = df["snapshot_date"].map(rules.snapshot_day)
@@ -33,9 +34,14 @@ def context(folder):
         df[name] = df["features_raw"].map(fn)
     cols = ["snapshot_date", "url", "address", "neighbourhood", "price_text", *FEATURES]
     df = df.dropna(subset=cols)
-    df = df.sort_values(["snapshot_date", "features_raw"]).drop_duplicates(["url", "address", "price_text"])
     df["price"] = df["price_text"].map(rules.strict_int)
     df["bedrooms"] = df["bedrooms_text"].map(rules.strict_int)
+    return df
+
+
+def context(folder):
+    df = complete(folder)
+    df = df.sort_values(["snapshot_date", "features_raw"]).drop_duplicates(["url", "address", "price_text"])
     return df[["snapshot_date", "url", "address", "neighbourhood", "price", *[c for c in FEATURES if c != "bedrooms_text"], "bedrooms"]]
 
 
