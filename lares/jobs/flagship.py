@@ -11,7 +11,7 @@ from lares.operators import recommend
 def flagship_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing lines to context to trust to the serving view, filtered by the flagship profile.
 
-    Nothing is written: parsing, de-duplication, numbering, geocoding and the
+    Nothing is written: parsing, de-duplication, geocoding and the
     profile filter are one plan that Catalyst optimizes end to end.
     """
     return recommend.recommend(serving_plan(spark, tables_dir), FLAGSHIP)

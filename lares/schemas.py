@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S, I, L, D, DT, B = (
+S, I, L, D, DT = (
     T.StringType(),
     T.IntegerType(),
     T.LongType(),
     T.DoubleType(),
     T.DateType(),
-    T.BooleanType(),
 )
 
 
@@ -90,11 +89,3 @@ CEILINGS = [
     ("balconies", "max_balconies"),
     ("metro_m", "max_metro_m"),
 ]
-
-PROFILE = _struct(
-    ("neighbourhood", S),
-    *[(field, I) for _, field in CEILINGS],
-    ("furnished", B),
-)
-
-GAZETTEER = _struct(("query", S), ("rank", I), ("lat", D), ("lon", D))

@@ -104,12 +104,3 @@ def join_path(*parts: str) -> str:
     """Join path segments with '/', keeping URI schemes intact."""
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
-
-
-def local_path(path: str) -> str | None:
-    """The local file path behind ``path`` if it is on the local file system."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("//", "/", 1) if path.startswith("file://") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

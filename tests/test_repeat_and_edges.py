@@ -1,10 +1,11 @@
 """Runs that are repeated, and inputs at the edge of what the rules allow."""
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lares.functions import dom
 from lares.functions.text import decode_geocode_reply, split_coordinates
-from lares.jobs import common
+from lares.jobs import common, geocoding, parsing, serving
 from lares.operators import pages, recommend
 from lares.plans import layers
 from lares.schemas import TRUST, TRUST_COLUMNS
@@ -20,6 +21,18 @@ def test_replay_can_be_repeated(spark, sf001):
     assert layers.replay_days(spark, *args).count() == once
 
 
+def test_reading_jobs_write_nothing(spark, sf001, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a job that only reads has written a table")
+
+    monkeypatch.setattr(DataFrame, "write", property(refuse))
+    for job in (
+        serving.recommend_listings, serving.filter_bounds, serving.recommend_for_profiles, parsing.distinct_addresses,
+        parsing.preview_rows, geocoding.geocode_addresses, geocoding.locate_in_outlines,
+    ):
+        assert job(spark, sf001).columns
+
+
 def test_only_decimal_numbers_are_coordinates(spark):
     texts = [("-23.5,-46.6",), ("nan,inf",), ("1,x",), (None,)]
     found = spark.createDataFrame(texts, "c string").select(*split_coordinates("c")).collect()
