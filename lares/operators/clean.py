@@ -114,8 +114,10 @@ def dedupe_versions(
     rest = [c for c in complete.columns if c not in VERSION_KEY and c not in ("snapshot_date", weight)]
     order = ["snapshot_date", *(tie_columns or []), *[c for c in rest if c not in (tie_columns or [])]]
     seen = F.sum(weight) if weight else F.count(F.lit(1))
-    first = complete.groupBy(*VERSION_KEY).agg(F.min(F.struct(*order)).alias("first"), seen.alias("seen"))
-    return first.select(*VERSION_KEY, *[F.col(f"first.{c}").alias(c) for c in order], "seen")
+    # The key is read from the aggregate too: later filters on it would otherwise move below the
+    # aggregate and parse every text again.
+    first = complete.groupBy(*VERSION_KEY).agg(F.min(F.struct(*order, *VERSION_KEY)).alias("first"), seen.alias("seen"))
+    return first.select(*[F.col(f"first.{c}").alias(c) for c in (*VERSION_KEY, *order)], "seen")
 
 
 def assign_ids(
