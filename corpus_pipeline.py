@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Toxic documents go, one document of each group of near duplicates stays, secrets
-are masked, the sources are interleaved by weight, and the rest is packed. Every
+are masked, the sources are interleaved by weight, and the rest is packed in that
+order. Every
 stage works on all that the one before it kept. Its result is written to the
 shared folder and read again, so a lost executor never costs an earlier stage.
 """
@@ -40,8 +41,8 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place of every piece of every document in the training sequences."""
-    return packing.pack_documents(docs, tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS)
+    """Place of every piece of every document in the training sequences, which follow the order of the stored mix."""
+    return packing.pack_in_order(docs, tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS)
 
 
 STAGES = [
