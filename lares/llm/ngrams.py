@@ -1,11 +1,12 @@
-"""Scoring texts by an interpolated modified Kneser-Ney model of word pairs.
+"""Scoring texts by an interpolated modified Kneser-Ney model of word triples.
 
-Spark counts words and then pairs of neighbouring words over all training texts.
+Spark counts words, then pairs and triples of neighbouring words over all training texts.
 A task first adds up what it sees and hands on sorted, packed runs; the next
 stage merges the runs of one range of keys into sorted arrays in the shared
 folder. Word ids are places in the sorted array of word hashes, a pair is one
-64-bit number made of two ids. Workers map the arrays into memory to look words
-and pairs up, so a model needs no more memory than what is touched.
+64-bit number made of two ids, and a triple one made of the places of its two pairs.
+Workers map the arrays into memory to look all of them up, so a model needs no
+more memory than what is touched.
 """
 
 from __future__ import annotations
@@ -33,8 +34,13 @@ CHUNK = 4_000_000
 CACHE_ENTRIES = 1_000_000
 HELD = 4_000_000
 
-# Word ids in one stored table of followers and predecessors.
-TABLE_WORDS = 1 << 20
+# Ids in one stored table of followers and predecessors.
+TABLE_IDS = 1 << 20
+
+# An odd factor that spreads the triples evenly over all 64-bit numbers, and the one that undoes it.
+SPREAD = 0x9E3779B97F4A7C15
+GATHER = np.uint64(pow(SPREAD, -1, 2**64))
+SPREAD = np.uint64(SPREAD)
 
 LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
@@ -259,21 +265,44 @@ class Vocabulary:
         return np.array(bounds, "<u8")
 
 
-def neighbours(spark: SparkSession, pairs: Ranges, words: int, root: str) -> np.ndarray:
-    """Store, per word id, the kinds of followers seen once, twice and more often, and of predecessors.
+@dataclass
+class Tables:
+    """Stored rows of whole numbers, one per id."""
+
+    root: str
+    size: int
+    width: int
+    held: dict = field(default_factory=dict)
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"held": {}}
+
+    def rows(self, ids: np.ndarray) -> np.ndarray:
+        """Rows of ids; zeros for those outside of 0 to size."""
+        found = np.zeros((len(ids), self.width), "<u4")
+        block = np.where((ids >= 0) & (ids < self.size), ids // TABLE_IDS, -1)
+        for k in np.unique(block[block >= 0]).tolist():
+            if k not in self.held:
+                self.held[k] = map_array(f"{self.root}/table-{k}", "<u4").reshape(-1, self.width)
+            if len(self.held[k]):
+                here = block == k
+                found[here] = self.held[k][ids[here] - k * TABLE_IDS]
+        return found
+
+
+def add_tables(spark: SparkSession, ranges: int, columns_of: Callable, tables: Tables) -> np.ndarray:
+    """Add up and store what ``columns_of(range)`` gives: per column, distinct sorted ids and their numbers.
 
-    Returns how many words have 1, 2, 3 and 4 kinds of predecessors, and 3 or more.
+    Returns how many ids have 1, 2, 3 and 4 in the last column, and 3 or more.
     """
+    width, root = tables.width, tables.root
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number in (int(k) for frame in frames for k in frame["id"]):
-            keys, counts = map_array(f"{pairs.root}/keys-{number}", "<u8"), pairs.counts(number)
-            before, after = (keys >> HALF).astype("i8"), (keys & LOW).astype("i8")
-            for column, ids in enumerate([before[counts == 1], before[counts == 2], before[counts > 2], after]):
-                found, n = np.unique(ids, return_counts=True)
-                edges = np.flatnonzero(np.diff(found // TABLE_WORDS, prepend=-1, append=-1)) if len(found) else []
+            for column, (found, n) in enumerate(columns_of(number)):
+                edges = np.flatnonzero(np.diff(found // TABLE_IDS, prepend=-1, append=-1)) if len(found) else []
                 rows = [
-                    (int(found[a]) // TABLE_WORDS, column, pack(found[a:b].astype("<u8"), n[a:b]))
+                    (int(found[a]) // TABLE_IDS, column, pack(found[a:b].astype("<u8"), n[a:b]))
                     for a, b in zip(edges[:-1], edges[1:])
                 ]
                 yield pd.DataFrame(rows, columns=["block", "column", "data"])
@@ -282,28 +311,35 @@ def neighbours(spark: SparkSession, pairs: Ranges, words: int, root: str) -> np.
         current, table = None, None
 
         def finish() -> pd.DataFrame:
-            write_array(f"{root}/table-{current}", table)
-            kinds = np.bincount(np.minimum(table[:, 3], 5), minlength=6)
-            return pd.DataFrame([(*kinds[1:5], kinds[3:].sum())], columns=["p1", "p2", "p3", "p4", "more"])
+            write_array(f"{root}/table-{current}", table.ravel())
+            kinds = np.bincount(np.minimum(table[:, -1], 5), minlength=6)
+            return pd.DataFrame([(current, *kinds[1:5], kinds[3:].sum())], columns=["block", "p1", "p2", "p3", "p4", "more"])
 
         for frame in frames:
             for block, column, data in zip(frame["block"], frame["column"], frame["data"]):
                 if block != current:
                     if table is not None:
                         yield finish()
-                    current, table = block, np.zeros((TABLE_WORDS, 4), "<u4")
+                    current, table = block, np.zeros((TABLE_IDS, width), "<u4")
                 ids, n = unpack(data)
-                table[ids.astype("i8") - block * TABLE_WORDS, column] += n.astype("<u4")
+                table[ids.astype("i8") - block * TABLE_IDS, column] += n.astype("<u4")
         if table is not None:
             yield finish()
 
-    parts = spark.range(0, len(pairs.sizes), 1, len(pairs.sizes)).mapInPandas(add_up, "block int, column int, data binary")
-    blocks = words // TABLE_WORDS + 1
+    parts = spark.range(0, ranges, 1, ranges).mapInPandas(add_up, "block int, column int, data binary")
+    blocks = tables.size // TABLE_IDS + 1
     dealt = parts.repartition(blocks, "block").sortWithinPartitions("block")
-    kinds = dealt.mapInPandas(store, "p1 long, p2 long, p3 long, p4 long, more long").toPandas()
+    kinds = dealt.mapInPandas(store, "block long, p1 long, p2 long, p3 long, p4 long, more long").toPandas()
+    for k in set(range(blocks)) - set(kinds.pop("block")):
+        write_array(f"{root}/table-{k}", np.empty(0, "<u4"))
     return kinds.sum().to_numpy()
 
 
+def by_count(ids: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """How often each id comes with a count of 1, of 2 and of more."""
+    return [np.unique(ids[some], return_counts=True) for some in (counts == 1, counts == 2, counts > 2)]
+
+
 def discounts(seen: np.ndarray) -> np.ndarray:
     """What is taken off counts of 0, 1, 2 and 3 or more, from how many keys have counts 1 to 4."""
     n1, n2, n3, n4 = (max(float(n), 1e-9) for n in seen[:4])
@@ -311,31 +347,67 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
 
 
+def triple_keys(places: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the texts that end a triple of known pairs, and the triples' keys.
+
+    ``places`` are those of the pairs that end at each word, or -1.
+    """
+    before = np.concatenate([[-1], places[:-1]])
+    before[np.cumsum(lengths)[:-1]] = -1
+    at = np.flatnonzero((before >= 0) & (places >= 0))
+    return at, (before[at].astype("u8") << HALF | places[at].astype("u8")) * SPREAD
+
+
 @dataclass
-class PairModel:
-    """A fitted model: stored counts of words and pairs, and the discounts."""
+class TripleModel:
+    """A fitted model: stored counts of words, pairs and triples, and the discounts.
+
+    Below the triples, a pair counts by its kinds of predecessors, and at a
+    text's begin, which has none, by its occurrences.
+    """
 
     vocabulary: Vocabulary
     pairs: Ranges
-    root: str
-    texts: int
+    triples: Ranges
+    around_words: Tables  # followers by count of the pair: 1, 2, more; sum of those counts; kinds of predecessors
+    around_pairs: Tables  # followers by count of the triple: 1, 2, more; kinds of predecessors
+    off_triples: np.ndarray
     off_pairs: np.ndarray
     off_words: np.ndarray
-    spare: float  # all that is taken off numbers of predecessors
-    tables: dict = field(default_factory=dict)
+    spare: float  # all that is taken off words' numbers of predecessors
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"tables": {}}
+    def chances(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Chance of each word after the two before it, for the ids of texts in a row."""
+        words = self.vocabulary
+        distinct, back = np.unique(words.pairs(ids, lengths), return_inverse=True)
+        place, together = self.pairs.find(distinct)
+        before, after = (distinct >> HALF).astype("i8"), (distinct & LOW).astype("i8")
+        preceding = self.around_words.rows(after)[:, 4].astype("f8")
+        lower = np.maximum(preceding - self.off_words[np.minimum(preceding, 3).astype(int)], 0)
+        lower = (lower + self.spare / (words.size + 1)) / max(1, int(self.pairs.sizes.sum()))
 
-    def around(self, ids: np.ndarray) -> np.ndarray:
-        """Rows of the stored tables for word ids; zeros for unknown words."""
-        found = np.zeros((len(ids), 4))
-        block = np.where(ids <= self.vocabulary.size, ids // TABLE_WORDS, -1)
-        for k in np.unique(block[block >= 0]).tolist():
-            if k not in self.tables:
-                self.tables[k] = map_array(f"{self.root}/table-{k}", "<u4").reshape(-1, 4)
-            here = block == k
-            found[here] = self.tables[k][ids[here] - k * TABLE_WORDS]
+        beside = self.around_pairs.rows(place)
+        kinds = np.where(before == words.size, together, beside[:, 3])
+        context = self.around_words.rows(before)
+        total = np.maximum(context[:, 3].astype("f8"), 1)
+        own = np.maximum(kinds - self.off_pairs[np.minimum(kinds, 3)], 0) / total
+        middle = np.where(context[:, 3] > 0, own + context[:, :3] @ self.off_pairs[1:] / total * lower, lower)
+
+        # The word before ends the pair that is the context here; followers add up to its count.
+        found = middle[back]
+        inside = np.ones(len(ids), bool)
+        inside[np.cumsum(lengths) - lengths] = False
+        inside = np.flatnonzero(inside)
+        inside = inside[place[back[inside - 1]] >= 0]
+        pair = back[inside - 1]
+        seen = np.zeros(len(ids), "i8")
+        at, keys = triple_keys(place[back], lengths)
+        keys, same = np.unique(keys, return_inverse=True)
+        seen[at] = self.triples.find(keys)[1][same]
+        seen = seen[inside]
+        own = np.maximum(seen - self.off_triples[np.minimum(seen, 3)], 0)
+        rest = (beside[:, :3] @ self.off_triples[1:])[pair]
+        found[inside] = (own + rest * found[inside]) / together[pair]
         return found
 
     def score(self, texts: list[str | None]) -> dict[str, np.ndarray]:
@@ -343,34 +415,22 @@ class PairModel:
         words = self.vocabulary
         ids, counts, lengths = words.ids(texts)
         starts = np.cumsum(lengths) - lengths
-        distinct, back = np.unique(words.pairs(ids, lengths), return_inverse=True)
-        together = self.pairs.find(distinct)[1]
-        before, after = (distinct >> HALF).astype("i8"), (distinct & LOW).astype("i8")
-        preceding = self.around(after)[:, 3]
-        lower = np.maximum(preceding - self.off_words[np.minimum(preceding, 3).astype(int)], 0)
-        lower = (lower + self.spare / (words.size + 1)) / max(1, int(self.pairs.sizes.sum()))
-        # Followers add up to a word's count, so that of the word before is the context's total.
-        total = np.zeros(len(distinct))
-        total[back] = np.concatenate([[0], counts[:-1]])
-        total[before == words.size] = self.texts
-        some = total > 0
-        total = np.maximum(total, 1)
-        own = np.maximum(together - self.off_pairs[np.minimum(together, 3)], 0) / total
-        rest = self.around(before)[:, :3] @ self.off_pairs[1:] / total
-        chance = np.log10(np.where(some, own + rest * lower, lower))[back]
         base = np.log10((counts + 0.5) / (int(words.words.totals.sum()) + 0.5 * (words.size + 1)))
         return {
             "n_tokens": lengths,
             "n_known": np.add.reduceat((counts > 0).astype("i8"), starts),
             "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(chance, starts),
+            "score": np.add.reduceat(np.log10(self.chances(ids, lengths)), starts),
         }
 
 
-def fit_pairs(docs: DataFrame) -> PairModel:
-    """Count all whole texts of ``docs`` (null texts count as empty) and store the model in the shared folder."""
+def fit_triples(docs: DataFrame) -> TripleModel:
+    """Count all whole texts of ``docs`` (null texts count as empty) and store the model in the shared folder.
+
+    Suits up to 2 ** 32 distinct pairs.
+    """
     spark = docs.sparkSession
-    root = scratch_path(spark, "pair-model")
+    root = scratch_path(spark, "triple-model")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     words, _ = count_ranges(docs, word_counts, even_bounds(parts), f"{root}/words")
     vocabulary = Vocabulary(words)
@@ -381,14 +441,39 @@ def fit_pairs(docs: DataFrame) -> PairModel:
 
     if not vocabulary.size:
         none = Ranges(words.root, words.bounds, words.sizes, words.totals)
-        return PairModel(vocabulary, none, root, 0, np.zeros(4), np.zeros(4), 1.0)
+        off = np.zeros(4)
+        return TripleModel(vocabulary, none, none, Tables(root, 0, 5), Tables(root, 0, 4), off, off, off, 1.0)
     ranges = max(parts, int(words.totals.sum()) // HELD)
-    pairs, seen = count_ranges(docs, pair_counts, vocabulary.pair_bounds(ranges), f"{root}/pairs")
-    kinds = neighbours(spark, pairs, vocabulary.size, root)
-    off = discounts(kinds)
-    end = words.find(np.array([word_hash(END)], "<u8"))[1][0]  # one for each text
-    spare = float(off[1:] @ kinds[[0, 1, 4]])
-    return PairModel(vocabulary, pairs, root, int(end), discounts(seen), off, spare)
+    pairs, _ = count_ranges(docs, pair_counts, vocabulary.pair_bounds(ranges), f"{root}/pairs")
+
+    def triple_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        ids, _, lengths = vocabulary.ids(texts)
+        distinct, back = np.unique(vocabulary.pairs(ids, lengths), return_inverse=True)
+        return np.unique(triple_keys(pairs.find(distinct)[0][back], lengths)[1], return_counts=True)
+
+    triples, seen = count_ranges(docs, triple_counts, even_bounds(ranges), f"{root}/triples")
+    around_pairs = Tables(f"{root}/around-pairs", int(pairs.sizes.sum()), 4)
+    around_words = Tables(f"{root}/around-words", vocabulary.size + 1, 5)
+
+    def beside_pairs(number: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        keys = map_array(f"{triples.root}/keys-{number}", "<u8") * GATHER
+        before, after = (keys >> HALF).astype("i8"), (keys & LOW).astype("i8")
+        return [*by_count(before, triples.counts(number)), np.unique(after, return_counts=True)]
+
+    def beside_words(number: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        keys = map_array(f"{pairs.root}/keys-{number}", "<u8")
+        before, after = (keys >> HALF).astype("i8"), (keys & LOW).astype("i8")
+        kinds = around_pairs.rows(int(pairs.sizes[:number].sum()) + np.arange(len(keys)))[:, 3]
+        kinds = np.where(before == vocabulary.size, pairs.counts(number), kinds).astype("i8")
+        return [*by_count(before, kinds), merge(before, kinds), np.unique(after, return_counts=True)]
+
+    of_pairs = add_tables(spark, len(triples.sizes), beside_pairs, around_pairs)
+    of_words = add_tables(spark, len(pairs.sizes), beside_words, around_words)
+    off = discounts(of_words)
+    spare = float(off[1:] @ of_words[[0, 1, 4]])
+    return TripleModel(
+        vocabulary, pairs, triples, around_words, around_pairs, discounts(seen), discounts(of_pairs), off, spare
+    )
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -401,7 +486,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     or empty text consists of its end.
     """
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = fit_pairs(marked.where("not held_out"))
+    model = fit_triples(marked.where("not held_out"))
     tokens = int(model.vocabulary.words.totals.sum())
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
