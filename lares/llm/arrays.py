@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import mmap
 import os
+import sys
 import tempfile
 import uuid
 from urllib.parse import urlparse
@@ -25,13 +27,24 @@ def write_array(uri: str, values: np.ndarray) -> None:
     system.move(part, path)
 
 
+# Mapped files needn't stay open, so a worker may map any number of arrays.
+UNTRACKED = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+
+
+def _mapped(file, kind: str) -> np.ndarray:
+    if not os.fstat(file.fileno()).st_size:
+        return np.empty(0, kind)
+    return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, **UNTRACKED), kind)
+
+
 def map_array(uri: str, kind: str) -> np.ndarray:
     """Map an array; from a store that is not mounted it is copied to an unnamed local file first."""
     system, path = _open(uri)
     if urlparse(uri).scheme in ("", "file"):
-        return np.memmap(path, kind, "r") if os.path.getsize(path) else np.empty(0, kind)
+        with open(path, "rb") as stored:
+            return _mapped(stored, kind)
     with tempfile.TemporaryFile() as local, system.open_input_stream(path) as stored:
         while chunk := stored.read(1 << 24):
             local.write(chunk)
         local.flush()
-        return np.memmap(local, kind, "r") if local.tell() else np.empty(0, kind)
+        return _mapped(local, kind)

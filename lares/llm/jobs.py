@@ -1,8 +1,8 @@
 """The corpus operators over a folder of tables: functions of (spark, tables_dir).
 
 The folder holds ``documents.parquet`` (doc_id, text, source, ...),
-``labels.parquet`` (doc_id, quality, toxic) and ``embeddings.parquet`` (vec_id,
-embedding).
+``labels.parquet`` (doc_id, quality, toxic), ``embeddings.parquet`` (vec_id,
+embedding) and ``pages.parquet`` (page_id, url, html).
 """
 
 from __future__ import annotations
@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lares.llm import mixing, ngrams, packing, passages, pivots, quality, secrets, simhash, tokenfiles, toxicity
+from lares.llm import (
+    maintext,
+    mixing,
+    ngrams,
+    packing,
+    passages,
+    phrases,
+    pivots,
+    quality,
+    secrets,
+    simhash,
+    tokenfiles,
+    toxicity,
+)
 from lares.llm.tokens import tokenizer_file
 from lares.session import scratch_path
 
@@ -78,3 +91,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without what stands around it."""
+    return maintext.extract_main_text(table(spark, tables_dir, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together more than apart."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
