@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lares.functions import parsers, text
-from lares.jobs.common import context_plan, context_rows, landing, landing_rows, raw_plan
+from lares.jobs.common import candidates, context_plan, context_rows, landing, landing_rows, raw_plan
 from lares.operators import clean, geo
 from lares.schemas import FEATURE_COLUMNS
 
@@ -204,18 +204,15 @@ ADDRESS_SKETCH_LG_K = 14
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts at each cleaning and geocoding stage of one full build."""
-    from lares.jobs.common import candidates, empty_trust
-    from lares.plans import layers
-
+    """Row counts at each cleaning and geocoding stage of one full build; texts are parsed once."""
     rows = landing(spark, tables_dir)
     raw = clean.landing_to_raw(rows)
     priced = clean.with_price_text(raw)
-    complete = clean.complete_versions(raw)
-    context = clean.raw_to_context(raw)
+    complete = clean.stage(clean.complete_versions(raw))
+    context = clean.dedupe_versions(complete, tie_columns=["features_raw"], weight="sightings")
     addresses = geo.distinct_addresses(context)
     resolved = geo.geocode(addresses, candidates(spark, tables_dir)).where(F.col("lat").isNotNull())
-    trust = layers.trust_batch(context, empty_trust(spark), candidates(spark, tables_dir))
+    trust = geo.attach(context, resolved)
     stages = [
         ("landing", rows),
         ("raw", raw),

@@ -57,6 +57,17 @@ def enrich(df: DataFrame, features_col: str = "features_raw") -> DataFrame:
     return df.withColumns(feature_columns(features_col))
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, whose columns later steps take as values instead of copying their expressions.
+
+    The optimizer moves filters below a projection and derives further filters
+    from each other, and every copy repeats the whole parsing expression. That
+    takes seconds to plan and parses texts more than once. It doesn't look through
+    a generator, so one that gives exactly one row per row keeps the values apart.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def parse_rows(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Priced raw rows with address, neighbourhood and features parsed; feature text kept for tie-breaks."""
     priced = with_price_text(raw)
@@ -66,7 +77,7 @@ def parse_rows(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
             "neighbourhood": parse_neighbourhood("neighbourhood_raw"),
         }
     )
-    return parsed.select(*PARSED_COLUMNS, "features_raw", *carry)
+    return computed_once(parsed.select(*PARSED_COLUMNS, "features_raw", *carry))
 
 
 # Every parsed column is a function of these texts alone.
