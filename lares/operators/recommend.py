@@ -2,11 +2,11 @@
 
 A profile puts inclusive ceilings on eight numeric columns and asks for one
 furnishing label; there is no scoring. Matching many stored profiles at once
-is an equi-join: each profile is expanded over the bedroom and suite counts
-it allows (the parsers read counts as one digit, so at most 10 x 10 rows per
-profile), listings join on (furnished, bedrooms, suites) and, when the profile
-names one, the neighbourhood; the remaining ceilings are filters. No pair is
-formed that fails those equalities.
+is an equi-join on ranges of prices: all prices up to a ceiling are split into a
+few ranges whose sizes are powers of two, and a listing carries the range of each
+size that its price lies in. A price and a ceiling share exactly one range if the
+price fits, and none if it doesn't. Listings and profiles also meet by furnishing
+and, when the profile names one, the neighbourhood; the other ceilings are filters.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from lares.functions.text import furnished_label
 from lares.schemas import CEILINGS, SERVING_COLUMNS
 
 METRO_SLIDER_MAX = 700
-# Bedroom and suite counts from here on share a join key; the real counts are compared after the join.
-SHARED_COUNT = 9
+
+# Sizes of price ranges, as powers of two. Above the largest one, a ceiling takes as many ranges as it needs.
+RANGE_BITS = (0, 4, 8, 12, 16, 20)
 
 
 @dataclass(frozen=True)
@@ -98,10 +99,29 @@ def default_profile(bounds_row: DataFrame) -> DataFrame:
     )
 
 
-def _count_range(ceiling: str) -> Column:
-    """Join keys of the counts a profile allows; NULL (no rows) for a NULL or negative ceiling."""
-    top = F.col(ceiling)
-    return F.when(top >= 0, F.sequence(F.lit(0), F.least(top, F.lit(SHARED_COUNT))))
+def _shifted(value: Column, bits: int) -> Column:
+    return F.shiftright(F.greatest(value.cast("long"), F.lit(0)), bits)
+
+
+def price_ranges(price: Column) -> Column:
+    """The range of each size that a price lies in, as (bits, number); negative prices count as 0."""
+    return F.array(*[F.struct(F.lit(bits).alias("bits"), _shifted(price, bits).alias("number")) for bits in RANGE_BITS])
+
+
+def ceiling_ranges(ceiling: Column) -> Column:
+    """Ranges that hold each price from 0 to a ceiling exactly once; NULL for a NULL ceiling.
+
+    Each size fills the gap that the next larger one leaves below the ceiling, so
+    there are at most 15 ranges of a size, and about 40 in all.
+    """
+    end = F.greatest(ceiling.cast("long"), F.lit(0)) + 1
+    parts = []
+    for bits, larger in zip(RANGE_BITS, (*RANGE_BITS[1:], None)):
+        last = F.shiftright(end, bits)
+        first = F.lit(0).cast("long") if larger is None else F.shiftleft(F.shiftright(end, larger), larger - bits)
+        numbers = F.when(last > first, F.sequence(first, last - 1)).otherwise(F.array().cast("array<long>"))
+        parts.append(F.transform(numbers, lambda number: F.struct(F.lit(bits).alias("bits"), number.alias("number"))))
+    return F.when(ceiling.isNotNull(), F.concat(*parts))
 
 
 def match_profiles(serving: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -110,27 +130,20 @@ def match_profiles(serving: DataFrame, profiles: DataFrame) -> DataFrame:
     A NULL or empty profile neighbourhood means any; a NULL ceiling fits
     nothing; unknown neighbourhoods give no rows.
     """
-    expanded = profiles.select(
+    wanted = profiles.select(
         "profile_id",
         F.when(F.col("neighbourhood") != "", F.col("neighbourhood")).alias("p_neighbourhood"),
         furnished_label(F.col("furnished")).alias("p_furnished"),
         *[F.col(ceiling) for _, ceiling in CEILINGS],
-        F.explode(_count_range("max_bedrooms")).alias("p_bedrooms"),
-    ).select("*", F.explode(_count_range("max_suites")).alias("p_suites"))
+        F.explode(ceiling_ranges(F.col("max_price"))).alias("p_range"),
+    )
+    offered = serving.select(*SERVING_COLUMNS, F.explode(price_ranges(F.col("price"))).alias("range"))
 
-    rest = F.lit(True)
+    fitting = (F.col("furnished") == F.col("p_furnished")) & (F.col("range") == F.col("p_range"))
     for column, ceiling in CEILINGS:
-        rest = rest & (F.col(column) <= F.col(ceiling))
-
-    shared = lambda count: F.least(F.col(count), F.lit(SHARED_COUNT))
-    keys = (
-        (F.col("furnished") == F.col("p_furnished"))
-        & (shared("bedrooms") == F.col("p_bedrooms"))
-        & (shared("suites") == F.col("p_suites"))
-    )
-    named = expanded.where(F.col("p_neighbourhood").isNotNull())
-    anywhere = expanded.where(F.col("p_neighbourhood").isNull())
-    by_name = serving.join(named, keys & (F.col("neighbourhood") == F.col("p_neighbourhood"))).where(rest)
-    by_any = serving.join(anywhere, keys).where(rest)
+        fitting = fitting & (F.col(column) <= F.col(ceiling))
+    same_place = F.col("neighbourhood") == F.col("p_neighbourhood")
+    by_name = offered.join(wanted.where("p_neighbourhood is not null"), fitting & same_place)
+    by_any = offered.join(wanted.where("p_neighbourhood is null"), fitting)
     out = ["profile_id", *SERVING_COLUMNS]
     return by_name.select(*out).unionByName(by_any.select(*out))
