@@ -13,7 +13,7 @@ from __future__ import annotations
 from typing import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,64 +162,93 @@ def geocode_with_resolver(
 
 
 def outline_edges(outlines: DataFrame) -> DataFrame:
-    """Edges of each closed ring in vertex order, with the ring's bounding box."""
+    """Edges (lon, lat) to (lon2, lat2) of each closed ring, repeated vertices left out."""
     w = Window.partitionBy("outline_id").orderBy("seq")
     vertices = outlines.select("outline_id", "name", "seq", "lon", "lat").distinct()
-    edges = (
-        vertices.withColumn("lon2", F.lead("lon").over(w))
-        .withColumn("lat2", F.lead("lat").over(w))
-        .where(F.col("lon2").isNotNull())
+    edges = vertices.withColumns({"lon2": F.lead("lon").over(w), "lat2": F.lead("lat").over(w)})
+    return edges.where(F.col("lon2").isNotNull())
+
+
+def _cell(value: Column, size: float) -> Column:
+    return F.floor(value / size).cast("long")
+
+
+def _lon_at(e, y: Column) -> Column:
+    """Where an edge that spans ``y`` meets it."""
+    return (e["lon2"] - e["lon"]) * (y - e["lat"]) / (e["lat2"] - e["lat"]) + e["lon"]
+
+
+def _spans(e, y: Column) -> Column:
+    return (e["lat"] > y) != (e["lat2"] > y)
+
+
+def outline_cells(outlines: DataFrame, size: float) -> DataFrame:
+    """What each grid cell needs to know of a ring near it: ``outline_id``, ``name``, ``cx``, ``cy``, ``edges``, ``inside``.
+
+    ``edges`` are those that touch the cell's box, and ``inside`` tells whether the
+    cell's lower right corner lies within the ring. Cells that the ring neither
+    touches nor holds are left out.
+    """
+    edges = outline_edges(outlines)
+    e = {c: F.col(c) for c in ("lon", "lat", "lon2", "lat2")}
+    ring = ["outline_id", "name"]
+    rows = F.sequence(_cell(F.least("lat", "lat2"), size), _cell(F.greatest("lat", "lat2"), size))
+    by_row = edges.withColumn("cy", F.explode(rows)).withColumn("bottom", F.col("cy") * size)
+
+    # In a row of cells, an edge touches those between the longitudes at which it enters and leaves the row.
+    level = F.col("lat") == F.col("lat2")
+    lower = F.greatest("bottom", F.least("lat", "lat2"))
+    upper = F.least(F.col("bottom") + size, F.greatest("lat", "lat2"))
+    ends = [F.when(level, F.col("lon")).otherwise(_lon_at(e, lower)), F.when(level, F.col("lon2")).otherwise(_lon_at(e, upper))]
+    touched = F.sequence(_cell(F.least(*ends), size), _cell(F.greatest(*ends), size))
+    clipped = (
+        by_row.withColumn("cx", F.explode(touched))
+        .groupBy(*ring, "cx", "cy")
+        .agg(F.collect_list(F.struct("lon", "lat", "lon2", "lat2")).alias("edges"))
     )
-    return edges.groupBy("outline_id", "name").agg(
-        F.collect_list(F.struct("seq", "lon", "lat", "lon2", "lat2")).alias("edges"),
-        F.min("lon").alias("min_lon"),
-        F.max("lon").alias("max_lon"),
-        F.min("lat").alias("min_lat"),
-        F.max("lat").alias("max_lat"),
+
+    # A corner is inside if an odd number of edges meets its row's lower side further right.
+    met = by_row.where(_spans(e, F.col("bottom"))).withColumn("at", _lon_at(e, F.col("bottom")))
+    crossings = met.groupBy(*ring, "cy").agg(F.collect_list("at").alias("at"))
+    box = by_row.groupBy(*ring, "cy").agg(
+        F.min(_cell(F.least(*ends), size)).alias("first"), F.max(_cell(F.greatest(*ends), size)).alias("last")
     )
+    cells = box.join(crossings, [*ring, "cy"], "left").withColumn("cx", F.explode(F.sequence("first", "last")))
+    right = (F.col("cx") + 1) * size
+    beyond = F.size(F.filter(F.coalesce("at", F.array().cast("array<double>")), lambda at: at >= right))
+    corners = cells.select(*ring, "cx", "cy", (beyond % 2 == 1).alias("inside"))
+    return corners.join(clipped, [*ring, "cx", "cy"], "left").where("inside or edges is not null")
 
 
-def _crossings(edges: F.Column, x: F.Column, y: F.Column) -> F.Column:
-    """Number of ring edges a ray from (x, y) towards +x crosses (even-odd rule).
+def _crossed(x: Column, y: Column, right: Column, bottom: Column, edges: Column) -> Column:
+    """Number of edges on the way from a point along its latitude to the cell's right side, and down that to the corner.
 
-    Horizontal edges never span y, so the division only runs for edges that do.
+    An edge on the right side belongs to the next cell. One that runs through it
+    is passed if it lies above one end of the way down and not above the other.
     """
 
-    def step(acc, e):
-        spans = (e["lat"] > y) != (e["lat2"] > y)
-        at = (e["lon2"] - e["lon"]) * (y - e["lat"]) / (e["lat2"] - e["lat"]) + e["lon"]
-        return acc + F.when(spans, F.when(x < at, 1).otherwise(0)).otherwise(0)
+    def step(count, e):
+        across = _spans(e, y) & (x < _lon_at(e, y)) & (_lon_at(e, y) < right)
+        through = (e["lon"] >= right) != (e["lon2"] >= right)
+        end = F.when(e["lon"] >= right, e["lat"]).otherwise(e["lat2"])
+        above = lambda height: (_spans(e, height) & (_lon_at(e, height) >= right)) != (end > height)
+        return count + across.cast("int") + (through & (above(bottom) != above(y))).cast("int")
 
     return F.aggregate(edges, F.lit(0), step)
 
 
-def _cells(lo: F.Column, hi: F.Column, size: float) -> F.Column:
-    return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
-
-
 def locate(points: DataFrame, outlines: DataFrame, cell_size: float = 0.05) -> DataFrame:
     """Pair each point (lon, lat) with every outline ring that strictly contains it.
 
-    A spatial equi-join: rings are indexed by the grid cells their bounding box
-    covers, points by their own cell, so each point is tested only against the
-    rings near it. The ring table is small and fixed; points are never paired
-    with rings whose box they miss.
+    A spatial equi-join by grid cell. A cell knows the edges that touch it and
+    whether its corner is inside, so a point is tested against the edges of its
+    own cell alone, however many the ring has.
     """
-    rings = outline_edges(outlines)
-    ring_cells = rings.select(
-        "*",
-        F.explode(_cells(F.col("min_lon"), F.col("max_lon"), cell_size)).alias("cx"),
-    ).select("*", F.explode(_cells(F.col("min_lat"), F.col("max_lat"), cell_size)).alias("cy"))
-    located = points.withColumns(
-        {
-            "cx": F.floor(F.col("lon") / cell_size).cast("long"),
-            "cy": F.floor(F.col("lat") / cell_size).cast("long"),
-        }
-    )
-    index = ring_cells.drop("min_lon", "max_lon", "min_lat", "max_lat")
-    pairs = located.join(index, ["cx", "cy"])
-    inside = _crossings(F.col("edges"), F.col("lon"), F.col("lat")) % 2 == 1
-    return pairs.where(inside).drop("cx", "cy", "edges")
+    located = points.withColumns({"cx": _cell(F.col("lon"), cell_size), "cy": _cell(F.col("lat"), cell_size)})
+    pairs = located.join(outline_cells(outlines, cell_size), ["cx", "cy"])
+    right, bottom = (F.col("cx") + 1) * cell_size, F.col("cy") * cell_size
+    crossed = F.coalesce(_crossed(F.col("lon"), F.col("lat"), right, bottom, F.col("edges")), F.lit(0))
+    return pairs.where(F.col("inside") != (crossed % 2 == 1)).drop("cx", "cy", "edges", "inside")
 
 
 def within_outline(points: DataFrame, outlines: DataFrame, outline_id: int = 0, cell_size: float = 0.05) -> DataFrame:
