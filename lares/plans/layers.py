@@ -8,6 +8,7 @@ checked against it and rebuilt from it when they differ.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from lares.operators import clean, geo
 from lares.schemas import TRUST, TRUST_COLUMNS
 from lares.session import join_path, scratch_path
 from lares.sources import csv as csv_io
+from lares.sources import ledger
 from lares.sources import parquet as pq
 
 SCOPES = ("new_addresses", "new_rows")
@@ -131,17 +133,35 @@ def trust_batch(
 def repair_flat_copy(spark: SparkSession, trust_path: str, flat_path: str) -> bool:
     """Bring the flat trust copy in line with the partitioned one; returns whether it differed.
 
-    Rows that only the flat copy lacks are appended. If it holds rows that trust
-    does not, it is written anew.
+    The ledgers of both copies tell which batches may differ, and only these are
+    read; while all are sound, no row is. Rows that only the flat copy lacks are
+    appended. If it holds rows that trust does not, it is written anew.
     """
-    trust = pq.read_optional(spark, trust_path, TRUST)
-    flat = pq.read_optional(spark, flat_path, TRUST)
-    sound = flat.exceptAll(trust).isEmpty()
-    staged = clean.stage(trust.exceptAll(flat) if sound else trust).select(*TRUST_COLUMNS)
-    if sound and staged.isEmpty():
+    doubt, kept = ledger.in_doubt(spark, (trust_path, flat_path))
+    if doubt is None:
         return False
-    staged.write.mode("append" if sound else "overwrite").parquet(flat_path)
-    return True
+    trust, flat = (pq.read_optional(spark, path, TRUST) for path in (trust_path, flat_path))
+    sound = flat.where(doubt).exceptAll(trust.where(doubt)).isEmpty()
+    staged = clean.stage(trust.where(doubt).exceptAll(flat.where(doubt)) if sound else trust).select(*TRUST_COLUMNS)
+    changed = not sound or not staged.isEmpty()
+    if changed:
+        staged.write.mode("append" if sound else "overwrite").parquet(flat_path)
+    for path, entries in zip((trust_path, flat_path), kept):
+        ledger.keep_entries(spark, path, entries if sound else [])
+        repaired = pq.read_optional(spark, path, TRUST)
+        ledger.note_batch(spark, path, repaired.where(doubt) if sound else repaired)
+    return changed
+
+
+def append_batch(
+    spark: SparkSession, batch: DataFrame, trust_path: str, flat_path: str, days: list[dt.date] | None = None
+) -> None:
+    """Append a stored batch to both trust copies, day by day if ``days`` are given, and note it in their ledgers."""
+    for part in [batch.where(F.col("snapshot_date") == F.lit(day)) for day in days] if days else [batch]:
+        pq.append_partitioned(part, trust_path)
+        pq.append_flat(part, flat_path)
+    for path in (trust_path, flat_path):
+        ledger.note_batch(spark, path, batch)
 
 
 def run_trust_increment(
@@ -157,8 +177,8 @@ def run_trust_increment(
     The batch is computed once and staged, so both appends write the same rows
     and the staged copy is what is returned. Only a missing trust path means an
     empty trust. When nothing resolves, nothing is written. A run stopped
-    between the two appends is completed by the next one, which finds nothing
-    new and rebuilds the flat copy from the partitioned one.
+    between the two appends is completed by the next one, which finds a batch that
+    one ledger lacks and adds its rows to the flat copy.
     """
     repair_flat_copy(spark, trust_path, flat_path)
     trust = pq.read_optional(spark, trust_path, TRUST)
@@ -168,8 +188,7 @@ def run_trust_increment(
     staged_df = spark.read.schema(TRUST).parquet(staged).select(*TRUST_COLUMNS)
     if staged_df.isEmpty():
         return staged_df
-    pq.append_partitioned(staged_df, trust_path)
-    pq.append_flat(staged_df, flat_path)
+    append_batch(spark, staged_df, trust_path, flat_path)
     return staged_df
 
 
@@ -224,13 +243,11 @@ def replay_days(
     rows = geo.attach(context.join(first_seen, ["address", "snapshot_date"]), resolved)
     trust = read_trust(spark, trust_path)
     rows = rows.join(trust.select("address").distinct(), "address", "left_anti")
-    batches = clean.stage(
-        clean.assign_ids(clean.stage(rows.drop("id")), key_cols=["url", "address", "price"], start=_next_id(trust))
-        .select(*TRUST_COLUMNS)
-    )
-    days = [r[0] for r in batches.groupBy("snapshot_date").count().orderBy("snapshot_date").collect()]
-    for day in days:
-        batch = batches.where(F.col("snapshot_date") == F.lit(day))
-        pq.append_partitioned(batch, trust_path)
-        pq.append_flat(batch, flat_path)
+    numbered = clean.assign_ids(clean.stage(rows.drop("id")), key_cols=["url", "address", "price"], start=_next_id(trust))
+    staged = scratch_path(spark, "daily-batches")
+    pq.overwrite_partitioned(numbered.select(*TRUST_COLUMNS), staged)  # by day, so that each append reads its own
+    batches = pq.read_optional(spark, staged, TRUST)
+    days = [r[0] for r in batches.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    if days:
+        append_batch(spark, batches, trust_path, flat_path, days)
     return read_trust(spark, trust_path)

@@ -108,6 +108,36 @@ def test_flat_copy_is_repaired_row_by_row(spark):
     assert layers.repair_flat_copy(spark, trust, flat) and ids(flat) == list(range(6))
 
 
+def test_only_batches_in_doubt_are_compared(spark, monkeypatch):
+    root = scratch_path(spark, "ledger-test")
+    trust, flat = f"{root}/trust", f"{root}/flat"
+    values = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in TRUST} | {
+        "id": F.col("id").cast(TRUST["id"].dataType), "snapshot_date": F.to_date(F.lit("2023-04-01")).alias("snapshot_date")
+    }
+    rows = lambda first, end: spark.range(first, end).select(*[values[c] for c in TRUST_COLUMNS])
+    ids = lambda path: sorted(r.id for r in parquet.read_optional(spark, path, TRUST).collect())
+    layers.append_batch(spark, rows(0, 10), trust, flat)
+    layers.append_batch(spark, rows(10, 20), trust, flat)
+
+    compare = DataFrame.exceptAll
+    with monkeypatch.context() as sound:
+        sound.setattr(DataFrame, "exceptAll", None)  # sound copies need no comparison
+        assert not layers.repair_flat_copy(spark, trust, flat)
+
+    # Stopped between the two appends.
+    parquet.append_partitioned(rows(20, 30), trust)
+    compared = []
+    monkeypatch.setattr(DataFrame, "exceptAll", lambda own, other: compared.append(own.count()) or compare(own, other))
+    assert layers.repair_flat_copy(spark, trust, flat) and ids(flat) == list(range(30))
+    assert compared == [0, 10]
+
+    # A file of the second batch is replaced by one with other rows.
+    kept = parquet.read_optional(spark, flat, TRUST).where("id < 10 or id >= 15").collect()
+    spark.createDataFrame(kept, TRUST).write.mode("overwrite").parquet(flat)
+    assert layers.repair_flat_copy(spark, trust, flat) and ids(flat) == ids(trust) == list(range(30))
+    assert not layers.repair_flat_copy(spark, trust, flat)
+
+
 def test_a_small_batch_becomes_few_files(spark):
     path = scratch_path(spark, "files-test")
     before = spark.conf.get("spark.sql.shuffle.partitions")
