@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import compress
 
 import numpy as np
 from tokenizers import Tokenizer
 
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 RUNS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-EDGE = re.compile(f"^[{WHITE}]|[{WHITE}]$")
 
 # A piece without a space before it, and a piece of a text that is cut by RUNS.
 BARE, WHOLE = "\x01", "\x02"
@@ -28,7 +28,6 @@ MARKS = frozenset(",.;:!?|")
 
 # Put between words that are encoded in one go, and how many those are.
 DIGIT = " 0"
-ASCII_DIGIT = re.compile("[0-9]")
 LINE_WORDS = 64
 
 # Entries of a worker's cache, about 200 bytes each; it starts anew beyond.
@@ -45,20 +44,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def has_digit(word: str) -> bool:
-    return bool(ASCII_DIGIT.search(word)) or not word.isascii() and any(map(str.isnumeric, word))
-
-
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
+    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens around them.
 
-    The strings of special tokens inside a text count as ordinary text.
+    A text that holds the string of a special token is encoded as a whole, since
+    such a string is a token of its own.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("Az") == "az"
         self.digit = self.tokenizer.encode(DIGIT, add_special_tokens=False).ids[-1]
@@ -79,6 +75,12 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHE_ENTRIES:
             self.known.clear()
+        whole = [any(string in text for string in self.special) for text in texts]
+        if any(whole):
+            found = self.tokenizer.encode_batch_fast(list(compress(texts, whole)), add_special_tokens=False)
+            ids = iter([np.array(text.ids, "<u4").tobytes() for text in found])
+            others = iter(self._encode([text for text, alone in zip(texts, whole) if not alone]))
+            return [next(ids if alone else others) for alone in whole]
         cut = [self._pieces(text) for text in texts]
         self._learn(set().union(*cut))
         out = []
@@ -102,7 +104,7 @@ class TextEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         new = [piece for piece in pieces if piece not in self.known]
-        marked = [p for p in new if p[-1:] in MARKS and p[-2:-1].isalpha() and not EDGE.search(p.lstrip(BARE + WHOLE))]
+        marked = [p for p in new if p[-1:] in MARKS and p[-2:-1].isalpha() and not p.lstrip(BARE + WHOLE)[0].isspace()]
         self._add(set(new).difference(marked).union(p[:-1] for p in marked).union(BARE + m for m in MARKS))
         for piece in marked:
             self.known[piece] = self.known[piece[:-1]] + self.known[BARE + piece[-1]]
@@ -114,7 +116,7 @@ class TextEncoder:
                 continue
             mark = piece[:1]
             word = piece[1:] if mark in (BARE, WHOLE) else piece
-            if piece != LINE and mark != WHOLE and (not word or EDGE.search(word)):
+            if piece != LINE and mark != WHOLE and word.strip() != (word or None):
                 self.known[piece] = None
                 continue
             new.append(piece)
@@ -123,13 +125,18 @@ class TextEncoder:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word. Words are encoded a line at a time with a digit between them, which is a token of its own."""
-        if any(map(has_digit, words)):
-            plain = [word for word in words if not has_digit(word)]
-            single = [word for word in words if has_digit(word)]
-            found = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
-            ids = dict(zip(single, (np.array(word.ids, "<u4").tobytes() for word in found)))
-            ids.update(zip(plain, self._encode_words(plain)))
-            return [ids[word] for word in words]
+        digits = "".join(filter(str.isnumeric, set("".join(words))))
+        if digits:
+            holds = re.compile(f"[{digits}]").search
+            numeric = [holds(word) is not None for word in words]
+            single = self.tokenizer.encode_batch_fast(list(compress(words, numeric)), add_special_tokens=False)
+            single = iter([np.array(word.ids, "<u4").tobytes() for word in single])
+            plain = iter(self._encode_lines([word for word, has in zip(words, numeric) if not has]))
+            return [next(single if has else plain) for has in numeric]
+        return self._encode_lines(words)
+
+    def _encode_lines(self, words: list[str]) -> list[bytes]:
+        """Ids of words without digits."""
         lines = [words[at : at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
         joined = self.tokenizer.encode_batch_fast([DIGIT.join(line) + DIGIT for line in lines], add_special_tokens=False)
         out: list[bytes] = []

@@ -20,7 +20,8 @@ TEXTS = [
     "Größe ÇA ΣΑΣ İstanbul é ño 12 345,6 a1b2",
     "marks!! (x), [y]; 'z': \"q\"? ... a|b |",
     "separators \x01 and \x02 inside\x1c text",
-    "<|endoftext|> is text",
+    "<|endoftext|> is a token",
+    "a <|endoftext|>  b<|startoftext|>c <|ENDOFTEXT|> 1",
     "日本語 テスト。 한국어 🙂🙂 x🙂.",
     "long " * 5000,
 ]
@@ -29,7 +30,6 @@ TEXTS = [
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_ids_equal_plain_encoding(name):
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
     found = TextEncoder(tokenizer_file(name)).encode(TEXTS * 2)
     for text, ids in zip(TEXTS * 2, found):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
