@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lares.llm import mixing, packing, secrets, simhash, toxicity
 from lares.llm.jobs import PACKING_VOCABULARY, SEQUENCE_TOKENS, table
+from lares.llm.rows import attach, with_places
 from lares.llm.staging import stage
 from lares.llm.tokens import tokenizer_file
 
@@ -37,7 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents in the order of the mix."""
-    return mixing.mix_sources(docs).orderBy("position").select(docs.columns)
+    mixed = mixing.mix_sources(with_places(docs, "doc_id", "source"))
+    return attach(docs, mixed, "position").orderBy("position").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

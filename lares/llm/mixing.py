@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from lares.llm.ranks import rank_within
 
-PLAN = "_source string, first long, last long, share long, period long, begin long, slots array<long>"
+PLAN = "_source string, _first long, _last long, _share long, _period long, _begin long, _slots array<long>"
+PLACES = ["block", "slot", "position"]
 
 
 def damped_shares(sizes: dict[str | None, int], power: float = 0.5, total: int = 1000) -> dict[str | None, int]:
@@ -102,22 +103,20 @@ def mix_sources(
     source form a block, in an order that looks random and is fixed by ``key``.
     Positions are unique and ascend with the slot; only a source's last, shorter
     block leaves a gap. ``rows`` is read more than once. The plan has a row per
-    source and phase, so it suits up to some hundreds of sources.
+    source and phase, so it suits up to some hundreds of sources. Columns of
+    ``rows`` that have the names of the added ones are replaced.
     """
     spark = rows.sparkSession
     sizes = {r[0]: r[1] for r in rows.groupBy(source).agg(F.count("*")).collect()}
     plan = mix_plan({s: -(-n // block_rows) for s, n in sizes.items()}, shares or damped_shares(sizes))
     planned = F.broadcast(spark.createDataFrame(plan, PLAN))
-    ranked = rank_within(rows, source, [key], "_rank").withColumn(
-        "block", F.floor(F.col("_rank") / block_rows).cast("long")
-    )
-    nth = F.col("block") - F.col("first")
-    turn = F.element_at("slots", (nth % F.col("share") + 1).cast("int"))
-    slot = F.col("begin") + F.floor(nth / F.col("share")) * F.col("period") + turn
-    matched = F.col(source).eqNullSafe(F.col("_source")) & F.col("block").between(F.col("first"), F.col("last"))
-    return (
-        ranked.join(planned, matched)
-        .withColumn("slot", slot.cast("long"))
-        .withColumn("position", F.col("slot") * block_rows + F.col("_rank") % block_rows)
-        .select(*rows.columns, "block", "slot", "position")
-    )
+    others = [c for c in rows.columns if c not in PLACES]
+    ranked = rank_within(rows.select(others), source, [key], "_rank")
+    block = F.floor(F.col("_rank") / block_rows).cast("long")
+    nth = block - F.col("_first")
+    turn = F.element_at("_slots", (nth % F.col("_share") + 1).cast("int"))
+    slot = (F.col("_begin") + F.floor(nth / F.col("_share")) * F.col("_period") + turn).cast("long")
+    matched = F.col(source).eqNullSafe(F.col("_source")) & block.between(F.col("_first"), F.col("_last"))
+    position = slot * block_rows + F.col("_rank") % block_rows
+    places = [place.alias(name) for place, name in zip((block, slot, position), PLACES)]
+    return ranked.join(planned, matched).select(*others, *places)

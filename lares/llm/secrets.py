@@ -48,17 +48,22 @@ COMMON = (
 FEATURES = ["length", "digits", "capitals", "changes", "distinct", "covered", "path", "named", "stated", "plain", "benign"]
 
 
+def runs_and_named() -> tuple[Column, Column]:
+    """Distinct parts of ``text`` that are long and hold a digit, and those that a name or a link marks as secret."""
+    long_runs = F.filter(
+        F.array_distinct(F.regexp_extract_all("text", F.lit(RUN), F.lit(0))),
+        lambda x: (F.length(x) >= LEAST) & x.rlike("[A-Za-z]"),
+    )
+    return long_runs, F.array_distinct(F.regexp_extract_all("text", F.lit(GIVEN), F.lit(0)))
+
+
 def findings(docs: DataFrame) -> DataFrame:
     """Distinct findings of each whole text: doc_id, value, its first place (from 1) and the text before it.
 
     ``run`` is the value with a name joined to it, as in ``password=...``, and
     ``given`` says that the name or a link marks the value as a secret.
     """
-    long_runs = F.filter(
-        F.array_distinct(F.regexp_extract_all("text", F.lit(RUN), F.lit(0))),
-        lambda x: (F.length(x) >= LEAST) & x.rlike("[A-Za-z]"),
-    )
-    given = F.array_distinct(F.regexp_extract_all("text", F.lit(GIVEN), F.lit(0)))
+    long_runs, given = runs_and_named()
     found = docs.select("doc_id", "text", long_runs.alias("runs"), given.alias("given"))
     found = found.where("size(runs) > 0 or size(given) > 0")
 
@@ -140,8 +145,13 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by MASK; other columns and rows stay as they are."""
-    secrets = scan_secrets(docs).where("secret and doc_id is not null").groupBy("doc_id")
+    """``docs`` with every secret in ``text`` replaced by MASK; other columns and rows stay as they are.
+
+    Findings return to their texts by a hash of these, so ids may be null or
+    repeated. Only texts that hold a candidate are moved for that.
+    """
+    key = F.xxhash64("text")
+    secrets = scan_secrets(docs.select(key.alias("doc_id"), "text")).where("secret").groupBy("doc_id")
     # A short value may also be part of other words, so it is only replaced after its name.
     short = F.length("value") < LEAST
     name = F.when(short, F.regexp_extract("run", f"^({NAMED}|{LOGIN})", 0)).otherwise(F.lit(""))
@@ -153,5 +163,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
         lambda text, part: F.replace(text, part["old"], part["new"]),
     )
     text = F.when(F.col("_values").isNull(), F.col("text")).otherwise(masked)
-    joined = docs.join(values, F.col("doc_id") == F.col("_id"), "left")
-    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    runs, given = runs_and_named()
+    holds = F.coalesce((F.size(runs) > 0) | (F.size(given) > 0), F.lit(False))
+    joined = docs.where(holds).join(values, key == F.col("_id"), "left")
+    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns)).union(docs.where(~holds))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lares.llm.components import connected_components
+from lares.llm.rows import FILE, ROW, attach, read_from_files, with_places
 from lares.llm.staging import stage
 
 SEED = 42
@@ -249,10 +250,10 @@ def keep_one(docs: DataFrame, size: int = 4) -> DataFrame:
     Of rows that share this id one stays, whichever. Rows with a null doc_id all
     stay, since nothing tells them apart.
     """
-    groups = stage(near_duplicates(docs, size), "groups")
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = stage(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1"), "repeated")
-    if not repeated.isEmpty():
-        single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(single)
-    return kept.select(docs.columns)
+    docs = read_from_files(docs)
+    others = F.max(F.col("doc_id") != F.col("component_id")).alias("goes")
+    kept = near_duplicates(docs, size).groupBy("doc_id").agg(others).where("not goes").select("doc_id")
+    places = with_places(docs, "doc_id")
+    first = places.join(kept, "doc_id").groupBy("doc_id").agg(F.min(F.struct(FILE, ROW)).alias("place")).select("place.*")
+    chosen = first.union(places.where("doc_id is null").select(FILE, ROW))
+    return attach(docs, chosen.withColumn("_kept", F.lit(1)), "_kept").select(docs.columns)
