@@ -7,20 +7,19 @@ inside these chunks, weighted by frequency; a phrase counts where it starts, and
 never in the words that only run on.
 
 A first count by 64-bit hashes finds all phrases that may be frequent enough; a
-second one counts these by their words.
+second one writes these out, and Spark adds them up by their words.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lares.llm.ngrams import CACHE_ENTRIES, HELD, chunks, count_ranges, even_bounds
 from lares.llm.staging import stage
@@ -133,17 +132,21 @@ class ChunkPhrases:
         np.add.at(totals, place[self.chunk[self.starts[0]]], self.n[self.chunk[self.starts[0]]])
         return [(lang, "", 0, int(n)) for lang, n in zip(langs, totals)]
 
-    def written(self, wanted) -> list[tuple]:
-        """Rows of PHRASES for the phrases whose keys ``wanted`` picks."""
+    def written(self, wanted: Callable[[np.ndarray], np.ndarray]) -> list[tuple]:
+        """Rows of PHRASES for the phrases whose keys ``wanted`` picks from sorted, distinct ones."""
         rows = []
         for size, (at, keys) in enumerate(zip(self.starts, self.keys), 1):
-            distinct, place = np.unique(keys, return_inverse=True)
-            some = wanted(distinct)[place]
-            counted: dict[tuple, int] = {}
-            for start, chunk, n in zip(at[some].tolist(), self.chunk[at[some]].tolist(), self.n[self.chunk[at[some]]].tolist()):
-                phrase = self.langs[chunk], " ".join(self.words[start : start + size])
-                counted[phrase] = counted.get(phrase, 0) + n
-            rows += [(*phrase, size, n) for phrase, n in counted.items()]
+            if not len(at):
+                continue
+            order = np.argsort(keys, kind="stable")
+            firsts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[0]]))
+            sums = np.add.reduceat(self.n[self.chunk[at[order]]], firsts)
+            picked = np.flatnonzero(wanted(keys[order[firsts]]))
+            starts = at[order[firsts[picked]]]
+            rows += [
+                (self.langs[chunk], " ".join(self.words[start : start + size]), size, n)
+                for start, chunk, n in zip(starts.tolist(), self.chunk[starts].tolist(), sums[picked].tolist())
+            ]
         return rows
 
 
@@ -174,7 +177,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> DataFrame:
     return stage(summed.where((F.col("n") >= least) | (F.col("size") == 0)), "frequent-phrases")
 
 
-def exact(column: str):
+def exact(column: str) -> Column:
     """A whole number with room for products beyond 64 bits."""
     return F.col(column).cast("decimal(20,0)")
 

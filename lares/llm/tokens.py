@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -30,6 +31,9 @@ MARKS = frozenset(",.;:!?|")
 DIGIT = " 0"
 LINE_WORDS = 64
 
+# Texts that the library encodes at a time.
+GROUP = 256
+
 # Entries of a worker's cache, about 200 bytes each; it starts anew beyond.
 CACHE_ENTRIES = 1_000_000
 
@@ -77,8 +81,7 @@ class TextEncoder:
             self.known.clear()
         whole = [any(string in text for string in self.special) for text in texts]
         if any(whole):
-            found = self.tokenizer.encode_batch_fast(list(compress(texts, whole)), add_special_tokens=False)
-            ids = iter([np.array(text.ids, "<u4").tobytes() for text in found])
+            ids = map(np.ndarray.tobytes, self._ids(list(compress(texts, whole))))
             others = iter(self._encode([text for text, alone in zip(texts, whole) if not alone]))
             return [next(ids if alone else others) for alone in whole]
         cut = [self._pieces(text) for text in texts]
@@ -129,19 +132,22 @@ class TextEncoder:
         if digits:
             holds = re.compile(f"[{digits}]").search
             numeric = [holds(word) is not None for word in words]
-            single = self.tokenizer.encode_batch_fast(list(compress(words, numeric)), add_special_tokens=False)
-            single = iter([np.array(word.ids, "<u4").tobytes() for word in single])
+            single = map(np.ndarray.tobytes, self._ids(list(compress(words, numeric))))
             plain = iter(self._encode_lines([word for word, has in zip(words, numeric) if not has]))
             return [next(single if has else plain) for has in numeric]
         return self._encode_lines(words)
 
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each text, a group at a time, as the library's results take many times the memory of the ids."""
+        for at in range(0, len(texts), GROUP):
+            for found in self.tokenizer.encode_batch_fast(texts[at : at + GROUP], add_special_tokens=False):
+                yield np.array(found.ids, "<u4")
+
     def _encode_lines(self, words: list[str]) -> list[bytes]:
         """Ids of words without digits."""
         lines = [words[at : at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
-        joined = self.tokenizer.encode_batch_fast([DIGIT.join(line) + DIGIT for line in lines], add_special_tokens=False)
         out: list[bytes] = []
-        for line, found in zip(lines, joined):
-            ids = np.array(found.ids, "<u4")
+        for ids in self._ids([DIGIT.join(line) + DIGIT for line in lines]):
             ends = np.flatnonzero(ids == self.digit).tolist()
             data, at = ids.tobytes(), 0
             for end in ends:
