@@ -48,3 +48,28 @@ def map_array(uri: str, kind: str) -> np.ndarray:
             local.write(chunk)
         local.flush()
         return _mapped(local, kind)
+
+
+class Numbers:
+    """Stored whole numbers, a byte each; those of 255 and more are in a sorted list of places and values."""
+
+    def __init__(self, uri: str, size: int):
+        stored = map_array(uri, "u1")
+        cut = len(stored) - size
+        self.large = stored[:cut].view("<i8").reshape(2, -1)
+        self.small = stored[cut:]
+
+    @staticmethod
+    def write(uri: str, values: np.ndarray) -> None:
+        large = np.flatnonzero(values >= 255)
+        listed = np.concatenate([large, values[large]]).astype("<i8").view("u1")
+        write_array(uri, np.concatenate([listed, np.minimum(values, 255).astype("u1")]))
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        found = self.small[places].astype("i8")
+        large = np.flatnonzero(found == 255)
+        found[large] = self.large[1][np.searchsorted(self.large[0], places[large])]
+        return found
+
+    def all(self) -> np.ndarray:
+        return self[np.arange(len(self.small))]

@@ -4,14 +4,14 @@ Spark counts words, then pairs and triples of neighbouring words over all traini
 A task first adds up what it sees and hands on sorted, packed runs; the next
 stage merges the runs of one range of keys into sorted arrays in the shared
 folder. Word ids are places in the sorted array of word hashes, a pair is one
-64-bit number made of two ids, and a triple one made of the places of its two pairs.
-Workers map the arrays into memory to look all of them up, so a model needs no
-more memory than what is touched.
+number made of two ids, and a triple one made of the places of its two pairs.
+Such numbers are no longer than they must be, and only their last 32 bits are
+stored with each. Workers map the arrays into memory to look all of them up, so a
+model needs no more memory than what is touched.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -20,10 +20,11 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lares.llm.arrays import map_array, write_array
+from lares.llm.arrays import Numbers, map_array, write_array
 from lares.session import scratch_path
 
 # A text's end counts as a token; no word holds a space.
@@ -37,13 +38,13 @@ HELD = 4_000_000
 # Ids in one stored table of followers and predecessors.
 TABLE_IDS = 1 << 20
 
-# An odd factor that spreads the triples evenly over all 64-bit numbers, and the one that undoes it.
+# An odd factor that spreads numbers evenly, and the one that undoes it.
 SPREAD = 0x9E3779B97F4A7C15
 GATHER = np.uint64(pow(SPREAD, -1, 2**64))
 SPREAD = np.uint64(SPREAD)
 
-LOW = np.uint64(0xFFFFFFFF)
-HALF = np.uint64(32)
+# Bits that are stored with each key.
+LOW_BITS = 32
 
 STORED = ["range", "size", "total", "n1", "n2", "n3", "n4"]
 
@@ -68,11 +69,11 @@ def merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Sorted keys as steps and counts, by byte place, so that they compress well."""
     steps = np.diff(keys, prepend=keys.dtype.type(0)).view("u1").reshape(-1, keys.itemsize).T
-    return zlib.compress(steps.tobytes() + counts.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(steps.tobytes() + counts.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), 1)
 
 
 def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    raw = np.frombuffer(zlib.decompress(data), "u1")
+    raw = np.frombuffer(zstandard.decompress(data), "u1")
     n = len(raw) // 12
     keys = np.cumsum(np.ascontiguousarray(raw[: 8 * n].reshape(8, n).T).view("<u8").ravel(), dtype="u8")
     return keys, np.ascontiguousarray(raw[8 * n :].reshape(4, n).T).view("<u4").ravel().astype("i8")
@@ -91,65 +92,135 @@ def chunks(texts: list[str | None]) -> Iterator[list[str | None]]:
         yield group
 
 
+@dataclass(frozen=True)
+class Couples:
+    """Two whole numbers below ``2 ** bits`` as one below ``4 ** bits``, spread evenly."""
+
+    bits: int
+
+    @classmethod
+    def below(cls, limit: int) -> Couples:
+        """For numbers below ``limit``."""
+        bits = max(int(limit - 1).bit_length(), 1)
+        if bits > 32:
+            raise ValueError(f"{limit} distinct words or pairs are too many; 2 ** 32 are the most")
+        return cls(bits)
+
+    def join(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        both = first.astype("u8") << np.uint64(self.bits) | second.astype("u8")
+        return both * SPREAD & np.uint64(4**self.bits - 1)
+
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        both = keys * GATHER & np.uint64(4**self.bits - 1)
+        return (both >> np.uint64(self.bits)).astype("i8"), (both & np.uint64(2**self.bits - 1)).astype("i8")
+
+    def bounds(self, ranges: int) -> np.ndarray:
+        return even_bounds(ranges, 2 * self.bits)
+
+
+class SortedKeys:
+    """Sorted distinct keys of a range that starts at ``base``.
+
+    Keys that share all but their last 32 bits form a page. If a range has fewer
+    pages than keys, it stores where pages end and the last bits of each key, else whole keys.
+    """
+
+    def __init__(self, uri: str, base: int, pages: int, size: int):
+        self.base, self.size = np.uint64(base), size
+        self.ends = None
+        if pages <= size:
+            stored = map_array(uri, "<u4")
+            self.ends, self.keys = stored[:pages], stored[pages:]
+        else:
+            self.keys = map_array(uri, "<u8")
+
+    @staticmethod
+    def write(uri: str, base: int, pages: int, keys: np.ndarray) -> None:
+        if pages <= len(keys):
+            inside = keys - np.uint64(base)
+            ends = np.cumsum(np.bincount((inside >> np.uint64(LOW_BITS)).astype("i8"), minlength=pages))
+            keys = np.concatenate([ends.astype("<u4"), inside.astype("<u4")])
+        write_array(uri, keys)
+
+    def all(self) -> np.ndarray:
+        if self.ends is None:
+            return self.keys
+        pages = np.repeat(np.arange(len(self.ends), dtype="u8"), np.diff(self.ends, prepend=np.uint32(0)))
+        return (pages << np.uint64(LOW_BITS) | self.keys) + self.base
+
+    def find(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For sorted keys of this range: a place each, and whether the key is there."""
+        if not self.size:
+            return np.zeros(len(asked), "i8"), np.zeros(len(asked), bool)
+        if self.ends is None:
+            at = np.minimum(np.searchsorted(self.keys, asked), self.size - 1)
+            return at, self.keys[at] == asked
+        asked = asked - self.base
+        page, low = (asked >> np.uint64(LOW_BITS)).astype("i8"), asked.astype("u4")
+        end = self.ends[page].astype("i8")
+        at = np.where(page > 0, self.ends[page - 1], 0).astype("i8")
+        left = end - at
+        while left.any():  # halve all searches at once
+            half = left >> 1
+            below = (left > 0) & (self.keys[np.minimum(at + half, self.size - 1)] < low)
+            at += np.where(below, half + 1, 0)
+            left = np.where(below, left - half - 1, half)
+        hit = at < end
+        at = np.minimum(at, self.size - 1)
+        return at, hit & (self.keys[at] == low)
+
+
 @dataclass
 class Ranges:
-    """Sorted keys in files, one per range, with values of the same order."""
+    """Sorted keys in files, one per range, with counts of the same order."""
 
     root: str
     bounds: np.ndarray  # first key of each range but the first
     sizes: np.ndarray
     totals: np.ndarray  # sums of counts
-    keys: list = field(default_factory=list)
-    values: list = field(default_factory=list)
+    held: dict = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"keys": [], "values": []}
-
-    def at_share(self, share: float) -> tuple[int, float]:
-        """Place of the key at which ``share`` of all counts is reached, and how far into its count."""
-        wanted = share * float(self.totals.sum())
-        ends = np.cumsum(self.totals)
-        k = min(int(np.searchsorted(ends, wanted, "right")), len(ends) - 1)
-        inside = np.cumsum(self.counts(k), dtype="i8")
-        wanted -= float(ends[k] - self.totals[k])
-        at = min(int(np.searchsorted(inside, wanted, "right")), len(inside) - 1)
-        count = float(inside[at] - (inside[at - 1] if at else 0))
-        return int(self.sizes[:k].sum()) + at, min(max(1 - (float(inside[at]) - wanted) / count, 0), 1)
-
-    def counts(self, k: int) -> np.ndarray:
-        """Counts of one range, which are stored in 8 bytes if 4 are too few."""
-        stored = map_array(f"{self.root}/counts-{k}", "u1")
-        return stored.view("<u4" if len(stored) == 4 * self.sizes[k] else "<u8")
+        return self.__dict__ | {"held": {}}
+
+    def keys(self, k: int) -> SortedKeys:
+        return SortedKeys(f"{self.root}/keys-{k}", *range_pages(self.bounds, k), int(self.sizes[k]))
+
+    def counts(self, k: int) -> Numbers:
+        return Numbers(f"{self.root}/counts-{k}", int(self.sizes[k]))
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each wanted key among all keys, or -1, and its value, or 0."""
-        if not self.keys:
-            self.keys = [map_array(f"{self.root}/keys-{k}", "<u8") for k in range(len(self.sizes))]
-            self.values = [self.counts(k) for k in range(len(self.sizes))]
+        """Place of each wanted key among all keys, or -1, and its count, or 0."""
         order = np.argsort(wanted)
         asked = wanted[order]
         edges = np.concatenate([[0], np.searchsorted(asked, self.bounds), [len(asked)]])
         place, value = np.full(len(wanted), -1), np.zeros(len(wanted), "i8")
         before = np.concatenate([[0], np.cumsum(self.sizes)])
-        for k in np.flatnonzero(np.diff(edges)):
-            keys = self.keys[k]
-            if not len(keys):
-                continue
+        for k in np.flatnonzero(np.diff(edges)).tolist():
+            if k not in self.held:
+                self.held[k] = self.keys(k), self.counts(k)
+            keys, counts = self.held[k]
             part = slice(edges[k], edges[k + 1])
-            at = np.minimum(np.searchsorted(keys, asked[part]), len(keys) - 1)
-            hit = keys[at] == asked[part]
-            rows = order[part][hit]
-            place[rows] = before[k] + at[hit]
-            value[rows] = self.values[k][at[hit]]
+            at, hit = keys.find(asked[part])
+            at, rows = at[hit], order[part][hit]
+            place[rows] = before[k] + at
+            value[rows] = counts[at]
         return place, value
 
 
+def range_pages(bounds: np.ndarray, k: int) -> tuple[int, int]:
+    """First key of a range and how many pages of keys it spans; the last range may span any number."""
+    first = int(bounds[k - 1]) if k else 0
+    end = int(bounds[k]) if k < len(bounds) else first + (int(bounds[0]) if len(bounds) else 2**64)
+    return first, (end - first + 1 >> LOW_BITS) + 1
+
+
 def count_ranges(
     docs: DataFrame, keys_of: Callable, bounds: np.ndarray, root: str, least: int = 1
 ) -> tuple[Ranges, np.ndarray]:
     """Count what ``keys_of(texts)`` gives over all texts and store it by ranges of keys.
 
-    ``keys_of`` returns keys and counts. Keys counted fewer than ``least`` times
+    ``keys_of`` returns keys and counts, ``bounds`` come from ``even_bounds``. Keys counted fewer than ``least`` times
     are not stored. Also returns how many stored keys have counts 1, 2, 3 and 4.
     """
 
@@ -178,8 +249,8 @@ def count_ranges(
         def store() -> pd.DataFrame:
             keys, counts = merge(*(np.concatenate(side) for side in zip(*held)))
             keys, counts = keys[counts >= least], counts[counts >= least]
-            write_array(f"{root}/keys-{current}", keys)
-            write_array(f"{root}/counts-{current}", counts.astype("<u4" if counts.max(initial=0) < 2**32 else "<u8"))
+            SortedKeys.write(f"{root}/keys-{current}", *range_pages(bounds, current), keys)
+            Numbers.write(f"{root}/counts-{current}", counts)
             seen = np.bincount(np.minimum(counts, 5), minlength=5)
             return pd.DataFrame([(current, len(keys), int(counts.sum()), *seen[1:5])], columns=STORED)
 
@@ -202,7 +273,7 @@ def count_ranges(
     sizes[stored["range"]], totals[stored["range"]] = stored["size"], stored["total"]
     for k in np.flatnonzero(sizes == 0):
         write_array(f"{root}/keys-{k}", np.empty(0, "<u8"))
-        write_array(f"{root}/counts-{k}", np.empty(0, "<u4"))
+        write_array(f"{root}/counts-{k}", np.empty(0, "u1"))
     return Ranges(root, bounds, sizes, totals), stored[["n1", "n2", "n3", "n4"]].sum().to_numpy()
 
 
@@ -213,9 +284,9 @@ def word_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(map(word_hash, seen), "<u8", len(seen)), np.fromiter(seen.values(), "i8", len(seen))
 
 
-def even_bounds(ranges: int) -> np.ndarray:
-    """Keys that cut all 64-bit hashes into equal ranges."""
-    return np.array([k * 2**64 // ranges for k in range(1, ranges)], "<u8")
+def even_bounds(ranges: int, bits: int = 64) -> np.ndarray:
+    """Keys that cut all numbers of so many bits into equal ranges."""
+    return np.array([k * 2**bits // ranges for k in range(1, ranges)], "<u8")
 
 
 class Vocabulary:
@@ -224,6 +295,7 @@ class Vocabulary:
     def __init__(self, words: Ranges):
         self.words = words
         self.size = int(words.sizes.sum())
+        self.couples = Couples.below(self.size + 2)
         self._forget()
 
     def _forget(self) -> None:
@@ -231,7 +303,7 @@ class Vocabulary:
         self.found = np.empty((2, 0), "i8")
 
     def __getstate__(self) -> dict:
-        return {"words": self.words, "size": self.size, "known": {}, "found": np.empty((2, 0), "i8")}
+        return self.__dict__ | {"known": {}, "found": np.empty((2, 0), "i8")}
 
     def ids(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids and counts of all words of the texts, one text after the other, and each text's number of words.
@@ -254,15 +326,7 @@ class Vocabulary:
         """Each word's id joined to that of the word before it, or of the text's begin."""
         before = np.concatenate([[self.size], ids[:-1]])
         before[np.cumsum(lengths)[:-1]] = self.size
-        return before.astype("u8") << HALF | ids.astype("u8")
-
-    def pair_bounds(self, ranges: int) -> np.ndarray:
-        """Keys that cut the pairs into ranges of about equal weight, also inside a frequent first word."""
-        bounds = []
-        for k in range(1, ranges):
-            first, inside = self.words.at_share(k / ranges)
-            bounds.append(first << 32 | self.words.at_share(inside)[0])
-        return np.array(bounds, "<u8")
+        return self.couples.join(before, ids)
 
 
 @dataclass
@@ -279,16 +343,20 @@ class Tables:
 
     def rows(self, ids: np.ndarray) -> np.ndarray:
         """Rows of ids; zeros for those outside of 0 to size."""
-        found = np.zeros((len(ids), self.width), "<u4")
+        found = np.zeros((len(ids), self.width), "i8")
         block = np.where((ids >= 0) & (ids < self.size), ids // TABLE_IDS, -1)
         for k in np.unique(block[block >= 0]).tolist():
             if k not in self.held:
-                self.held[k] = map_array(f"{self.root}/table-{k}", "<u4").reshape(-1, self.width)
-            if len(self.held[k]):
-                here = block == k
-                found[here] = self.held[k][ids[here] - k * TABLE_IDS]
+                self.held[k] = Numbers(f"{self.root}/table-{k}", self.rows_in(k) * self.width)
+            here = np.flatnonzero(block == k)
+            first = (ids[here] - k * TABLE_IDS) * self.width
+            for column in range(self.width):
+                found[here, column] = self.held[k][first + column]
         return found
 
+    def rows_in(self, k: int) -> int:
+        return min(self.size - k * TABLE_IDS, TABLE_IDS)
+
 
 def add_tables(spark: SparkSession, ranges: int, columns_of: Callable, tables: Tables) -> np.ndarray:
     """Add up and store what ``columns_of(range)`` gives: per column, distinct sorted ids and their numbers.
@@ -311,7 +379,7 @@ def add_tables(spark: SparkSession, ranges: int, columns_of: Callable, tables: T
         current, table = None, None
 
         def finish() -> pd.DataFrame:
-            write_array(f"{root}/table-{current}", table.ravel())
+            Numbers.write(f"{root}/table-{current}", table.ravel())
             kinds = np.bincount(np.minimum(table[:, -1], 5), minlength=6)
             return pd.DataFrame([(current, *kinds[1:5], kinds[3:].sum())], columns=["block", "p1", "p2", "p3", "p4", "more"])
 
@@ -320,18 +388,18 @@ def add_tables(spark: SparkSession, ranges: int, columns_of: Callable, tables: T
                 if block != current:
                     if table is not None:
                         yield finish()
-                    current, table = block, np.zeros((TABLE_IDS, width), "<u4")
+                    current, table = block, np.zeros((tables.rows_in(block), width), "i8")
                 ids, n = unpack(data)
-                table[ids.astype("i8") - block * TABLE_IDS, column] += n.astype("<u4")
+                table[ids.astype("i8") - block * TABLE_IDS, column] += n
         if table is not None:
             yield finish()
 
     parts = spark.range(0, ranges, 1, ranges).mapInPandas(add_up, "block int, column int, data binary")
-    blocks = tables.size // TABLE_IDS + 1
-    dealt = parts.repartition(blocks, "block").sortWithinPartitions("block")
+    blocks = -(-tables.size // TABLE_IDS)
+    dealt = parts.repartition(max(blocks, 1), "block").sortWithinPartitions("block")
     kinds = dealt.mapInPandas(store, "block long, p1 long, p2 long, p3 long, p4 long, more long").toPandas()
     for k in set(range(blocks)) - set(kinds.pop("block")):
-        write_array(f"{root}/table-{k}", np.empty(0, "<u4"))
+        Numbers.write(f"{root}/table-{k}", np.zeros(tables.rows_in(k) * width, "i8"))
     return kinds.sum().to_numpy()
 
 
@@ -347,7 +415,7 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
 
 
-def triple_keys(places: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def triple_keys(couples: Couples, places: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in the texts that end a triple of known pairs, and the triples' keys.
 
     ``places`` are those of the pairs that end at each word, or -1.
@@ -355,7 +423,7 @@ def triple_keys(places: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
     before = np.concatenate([[-1], places[:-1]])
     before[np.cumsum(lengths)[:-1]] = -1
     at = np.flatnonzero((before >= 0) & (places >= 0))
-    return at, (before[at].astype("u8") << HALF | places[at].astype("u8")) * SPREAD
+    return at, couples.join(before[at], places[at])
 
 
 @dataclass
@@ -368,6 +436,7 @@ class TripleModel:
 
     vocabulary: Vocabulary
     pairs: Ranges
+    of_pairs: Couples  # makes the triples' keys
     triples: Ranges
     around_words: Tables  # followers by count of the pair: 1, 2, more; sum of those counts; kinds of predecessors
     around_pairs: Tables  # followers by count of the triple: 1, 2, more; kinds of predecessors
@@ -381,7 +450,7 @@ class TripleModel:
         words = self.vocabulary
         distinct, back = np.unique(words.pairs(ids, lengths), return_inverse=True)
         place, together = self.pairs.find(distinct)
-        before, after = (distinct >> HALF).astype("i8"), (distinct & LOW).astype("i8")
+        before, after = words.couples.split(distinct)
         preceding = self.around_words.rows(after)[:, 4].astype("f8")
         lower = np.maximum(preceding - self.off_words[np.minimum(preceding, 3).astype(int)], 0)
         lower = (lower + self.spare / (words.size + 1)) / max(1, int(self.pairs.sizes.sum()))
@@ -401,7 +470,7 @@ class TripleModel:
         inside = inside[place[back[inside - 1]] >= 0]
         pair = back[inside - 1]
         seen = np.zeros(len(ids), "i8")
-        at, keys = triple_keys(place[back], lengths)
+        at, keys = triple_keys(self.of_pairs, place[back], lengths)
         keys, same = np.unique(keys, return_inverse=True)
         seen[at] = self.triples.find(keys)[1][same]
         seen = seen[inside]
@@ -427,7 +496,7 @@ class TripleModel:
 def fit_triples(docs: DataFrame) -> TripleModel:
     """Count all whole texts of ``docs`` (null texts count as empty) and store the model in the shared folder.
 
-    Suits up to 2 ** 32 distinct pairs.
+    Raises an error beyond 2 ** 32 distinct pairs.
     """
     spark = docs.sparkSession
     root = scratch_path(spark, "triple-model")
@@ -442,37 +511,45 @@ def fit_triples(docs: DataFrame) -> TripleModel:
     if not vocabulary.size:
         none = Ranges(words.root, words.bounds, words.sizes, words.totals)
         off = np.zeros(4)
-        return TripleModel(vocabulary, none, none, Tables(root, 0, 5), Tables(root, 0, 4), off, off, off, 1.0)
+        return TripleModel(vocabulary, none, vocabulary.couples, none, Tables(root, 0, 5), Tables(root, 0, 4), off, off, off, 1.0)
     ranges = max(parts, int(words.totals.sum()) // HELD)
-    pairs, _ = count_ranges(docs, pair_counts, vocabulary.pair_bounds(ranges), f"{root}/pairs")
+    pairs, _ = count_ranges(docs, pair_counts, vocabulary.couples.bounds(ranges), f"{root}/pairs")
+    of_pairs = Couples.below(int(pairs.sizes.sum()))
 
     def triple_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         ids, _, lengths = vocabulary.ids(texts)
         distinct, back = np.unique(vocabulary.pairs(ids, lengths), return_inverse=True)
-        return np.unique(triple_keys(pairs.find(distinct)[0][back], lengths)[1], return_counts=True)
+        return np.unique(triple_keys(of_pairs, pairs.find(distinct)[0][back], lengths)[1], return_counts=True)
 
-    triples, seen = count_ranges(docs, triple_counts, even_bounds(ranges), f"{root}/triples")
+    triples, seen = count_ranges(docs, triple_counts, of_pairs.bounds(ranges), f"{root}/triples")
     around_pairs = Tables(f"{root}/around-pairs", int(pairs.sizes.sum()), 4)
     around_words = Tables(f"{root}/around-words", vocabulary.size + 1, 5)
 
     def beside_pairs(number: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        keys = map_array(f"{triples.root}/keys-{number}", "<u8") * GATHER
-        before, after = (keys >> HALF).astype("i8"), (keys & LOW).astype("i8")
-        return [*by_count(before, triples.counts(number)), np.unique(after, return_counts=True)]
+        before, after = of_pairs.split(triples.keys(number).all())
+        return [*by_count(before, triples.counts(number).all()), np.unique(after, return_counts=True)]
 
     def beside_words(number: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        keys = map_array(f"{pairs.root}/keys-{number}", "<u8")
-        before, after = (keys >> HALF).astype("i8"), (keys & LOW).astype("i8")
-        kinds = around_pairs.rows(int(pairs.sizes[:number].sum()) + np.arange(len(keys)))[:, 3]
-        kinds = np.where(before == vocabulary.size, pairs.counts(number), kinds).astype("i8")
+        before, after = vocabulary.couples.split(pairs.keys(number).all())
+        kinds = around_pairs.rows(int(pairs.sizes[:number].sum()) + np.arange(len(before)))[:, 3]
+        kinds = np.where(before == vocabulary.size, pairs.counts(number).all(), kinds)
         return [*by_count(before, kinds), merge(before, kinds), np.unique(after, return_counts=True)]
 
-    of_pairs = add_tables(spark, len(triples.sizes), beside_pairs, around_pairs)
-    of_words = add_tables(spark, len(pairs.sizes), beside_words, around_words)
-    off = discounts(of_words)
-    spare = float(off[1:] @ of_words[[0, 1, 4]])
+    pair_kinds = add_tables(spark, len(triples.sizes), beside_pairs, around_pairs)
+    word_kinds = add_tables(spark, len(pairs.sizes), beside_words, around_words)
+    off = discounts(word_kinds)
+    spare = float(off[1:] @ word_kinds[[0, 1, 4]])
     return TripleModel(
-        vocabulary, pairs, triples, around_words, around_pairs, discounts(seen), discounts(of_pairs), off, spare
+        vocabulary,
+        pairs,
+        of_pairs,
+        triples,
+        around_words,
+        around_pairs,
+        discounts(seen),
+        discounts(pair_kinds),
+        off,
+        spare,
     )
 
 
