@@ -6,6 +6,10 @@ restated over whole columns.
 
 from __future__ import annotations
 
+import sys
+from functools import cache
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,11 +53,19 @@ def neighbourhood_token(tokens) -> Column:
     return F.replace(F.try_element_at(as_col(tokens), F.lit(-2)), F.lit(" "), F.lit(""))
 
 
-# Characters Python prints as escapes inside a string literal: controls,
-# format characters, private use, unassigned, surrogates, line and paragraph
-# separators, and every space separator except the ASCII space.
-_NON_PRINTABLE = r"\p{Cc}\p{Cf}\p{Co}\p{Cn}\p{Cs}\p{Zl}\p{Zp}\p{Zs}"
-_PRINTABLE_RUN = rf"(?:[^{_NON_PRINTABLE}]| )+"
+# Characters that every Unicode version prints as they are: most texts hold no others.
+_PLAIN = r"\x20-\x7e\u00a1-\u00ac\u00ae-\u0377"
+
+
+@cache
+def _non_printable() -> str:
+    """Pattern class of the characters Python escapes inside a string literal.
+
+    Built from Python's own tables, since Java's may know fewer or more characters.
+    """
+    escaped = (code for code in range(sys.maxunicode + 1) if not chr(code).isprintable())
+    runs = (list(run) for _, run in groupby(enumerate(escaped), lambda pair: pair[1] - pair[0]))
+    return "".join(rf"\x{{{run[0][1]:x}}}-\x{{{run[-1][1]:x}}}" for run in runs)
 
 
 def _escape_char(piece: Column) -> Column:
@@ -74,14 +86,10 @@ def quote_item(item: Column) -> Column:
     body = F.when(double, body).otherwise(F.replace(body, F.lit("'"), F.lit("\\'")))
     for char, escaped in (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
         body = F.replace(body, F.lit(char), F.lit(escaped))
-    pieces = F.regexp_extract_all(body, F.lit(rf"(?s){_PRINTABLE_RUN}|."), F.lit(0))
-    spelled = F.array_join(
-        F.transform(
-            pieces, lambda p: F.when(p.rlike(rf"^{_PRINTABLE_RUN}$"), p).otherwise(_escape_char(p))
-        ),
-        "",
-    )
-    body = F.when(body.rlike(f"[{_NON_PRINTABLE}&&[^ ]]"), spelled).otherwise(body)
+    escaped = _non_printable()
+    pieces = F.regexp_extract_all(body, F.lit(f"(?s)[^{escaped}]+|."), F.lit(0))
+    spelled = F.array_join(F.transform(pieces, lambda p: F.when(p.rlike(f"^[{escaped}]"), _escape_char(p)).otherwise(p)), "")
+    body = F.when(body.rlike(f"[^{_PLAIN}]"), spelled).otherwise(body)
     quote = F.when(double, F.lit('"')).otherwise(F.lit("'"))
     return F.concat(quote, body, quote)
 

@@ -164,6 +164,7 @@ def test_serialize_list_matches_python_repr(spark):
         ["Rua Sant'Ana", 'Dito "x"', "both ' and \"", "back\\slash"],
         ["tab\there", "new\nline", "cr\rx", "nbsp\xa0here", "zero\u200bwidth", "emoji \U0001F600", ""],
         ["bell\x07", "del\x7f", "line\u2028sep", "ideographic\u3000space"],
+        ["newer emoji \U0001FAE0\U0001FAE8 varanda", "soft\xadhyphen", "unassigned \u0378\U000E0FFF", "private \ue000", "漢字 'x'"],
         [],
     ]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lists)], "i int, items array<string>")
