@@ -1,11 +1,11 @@
-"""Market jobs: current offers, price drops, lifetimes, weekly figures, new matches and rejected rows."""
+"""Market jobs: current offers, price drops, lifetimes, weekly figures, new matches, advice to buyers and sellers, and rejected rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lares.jobs.common import candidates, landing_rows, located_rows, raw_plan, table
-from lares.operators import market
+from lares.jobs.common import FIRST_RUN_CUTOFF, candidates, landing_rows, located_rows, raw_plan, table
+from lares.operators import advice, market, valuation
 from lares.operators.clean import stage
 from lares.session import scratch_path
 
@@ -49,6 +49,22 @@ def geocode_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(*columns, found["outline_id"].cast("int").alias("outline_id"), "outline_name")
 
 
+def time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long apartments stay on sale in each neighbourhood, counting those not yet gone fairly."""
+    return market.time_on_market(raw_plan(spark, tables_dir))
+
+
+def closest_offers_for_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five current offers that come closest to each buyer's profile, with the wishes that each one misses."""
+    offers = stage(current_offers(spark, tables_dir), "offers")
+    return advice.closest_offers(offers, table(spark, tables_dir, "buyer_profiles"))
+
+
+def value_new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices to expect for listings that came after the cut-off, learned from those seen before."""
+    return valuation.value_new(stage(market.sightings(raw_plan(spark, tables_dir)), "sightings"), FIRST_RUN_CUTOFF)
+
+
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing rows that never reach the price history, written to a table of their own with the reasons."""
     path = scratch_path(spark, "rejected")

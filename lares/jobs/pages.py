@@ -10,7 +10,8 @@ from lares.functions.text import (
     serialize_list as list_text,
     tokenize_address as tokens_of,
 )
-from lares.jobs.common import table
+from lares.jobs.common import landing_rows, table
+from lares.operators import crawl
 from lares.operators import pages as P
 from lares.plans import landing as landing_plan
 
@@ -99,6 +100,17 @@ def join_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select("page_id", "pos", "url", "detail_page_id")
 
 
+def crawl_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that a day's search pages showed but its landing files lack, and the step that lost them."""
+    links = P.listing_links(_search(spark, tables_dir))
+    return crawl.losses(links, _detail(spark, tables_dir), landing_rows(spark, tables_dir))
+
+
+def recover_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing rows that cleaning drops, completed from their file's day and their listing's page."""
+    return crawl.recovered(landing_rows(spark, tables_dir), P.assemble_records(_detail(spark, tables_dir)))
+
+
 def build_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily landing rows built from the fetched pages, written as one CSV folder per day."""
     from lares.session import scratch_path

@@ -1,4 +1,4 @@
-"""Market views over daily sightings: offers, price drops, lifetimes, weekly figures and rejected rows.
+"""Market views over daily sightings: offers, price drops, lifetimes, time on sale, weekly figures and rejected rows.
 
 A sighting is a complete landing row on any day, not only the first at a price.
 Listings are seen on most days with the same texts, so each distinct text tuple
@@ -211,17 +211,50 @@ def misplaced(located: DataFrame, outlines: DataFrame) -> DataFrame:
     return located.join(wrong, place)
 
 
-def rejected(landing_rows: DataFrame) -> DataFrame:
-    """Landing rows that cleaning drops, with ``reasons``: 'header', or the fields that are missing."""
+def missing_fields(day: Column) -> Column:
+    """Names of the fields for which cleaning drops a landing row whose day is ``day``."""
     fields = {
-        "snapshot_date": parse_snapshot_date("snapshot_date"),
+        "snapshot_date": day,
         "url": F.col("url"),
         "address": parse_address("address_raw"),
         "neighbourhood": parse_neighbourhood("neighbourhood_raw"),
         "price": price_text("price_raw"),
         "furnished": parse_furnished("features_raw"),
     }
-    missing = F.array_compact(F.array(*[F.when(x.isNull(), F.lit(name)) for name, x in fields.items()]))
+    return F.array_compact(F.array(*[F.when(x.isNull(), F.lit(name)) for name, x in fields.items()]))
+
+
+def rejected(landing_rows: DataFrame) -> DataFrame:
+    """Landing rows that cleaning drops, with ``reasons``: 'header', or the fields that are missing."""
     header = F.col("url").eqNullSafe(F.lit(clean.HEADER_URL))
-    reasons = F.when(header, F.array(F.lit("header"))).otherwise(missing)
+    reasons = F.when(header, F.array(F.lit("header"))).otherwise(missing_fields(parse_snapshot_date("snapshot_date")))
     return landing_rows.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+
+
+def time_on_market(raw: DataFrame, days: int = STILL_ON_SALE) -> DataFrame:
+    """Listings, how many are gone, and the median days on sale, by the neighbourhood first named.
+
+    The median is the Kaplan-Meier one: a listing still on sale counts as lasting at
+    least as long as it has been seen, not as gone. Listings seen within ``days``
+    of the first crawl are left out, as nobody knows when they came. The windows
+    run over one row per neighbourhood and number of days.
+    """
+    crawls = raw.agg(F.min("snapshot_date").alias("first_crawl"), F.max("snapshot_date").alias("last_crawl"))
+    first_crawl, last_crawl = (crawls.select(name).scalar() for name in crawls.columns)
+    seen = sightings(raw).groupBy("url").agg(
+        F.min(F.struct("snapshot_date", "neighbourhood")).alias("first"), F.max("snapshot_date").alias("last")
+    )
+    lasted = seen.where(F.date_diff("first.snapshot_date", first_crawl) >= days).select(
+        "first.neighbourhood",
+        (F.date_diff("last", "first.snapshot_date") + 1).alias("days"),
+        (F.date_diff(last_crawl, "last") > days).alias("gone"),
+    )
+    ends = lasted.groupBy("neighbourhood", "days").agg(F.count("*").alias("listings"), F.count_if("gone").alias("gone"))
+    place = Window.partitionBy("neighbourhood")
+    staying = ends.withColumn("at_risk", F.sum("listings").over(place.orderBy(F.desc("days"))))
+    remaining = F.product(1 - F.col("gone") / F.col("at_risk")).over(place.orderBy("days"))
+    return staying.withColumn("remaining", remaining).groupBy("neighbourhood").agg(
+        F.sum("listings").alias("listings"),
+        F.sum("gone").alias("gone"),
+        F.min(F.when(F.col("remaining") <= 0.5 + 1e-9, F.col("days"))).alias("median_days"),
+    )
