@@ -7,6 +7,7 @@ native Spark. Selectors are parameters because a portal's class names change.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -41,9 +42,19 @@ class Selectors:
 
 DEFAULT_SELECTORS = Selectors()
 
+# Pages whose fields a task holds at a time.
+PAGES_AT_ONCE = 200
+
 CELL = T.StructType([T.StructField("text", T.StringType()), T.StructField("absent", T.BooleanType())])
 
 
+def few_at_once(frames: Iterator[pd.DataFrame], rows: int = PAGES_AT_ONCE) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of at most ``rows``, so that what is read from them is handed on sooner."""
+    for frame in frames:
+        for at in range(0, len(frame), rows):
+            yield frame.iloc[at : at + rows].reset_index(drop=True)
+
+
 def _detail_schema(n_prices: int) -> T.StructType:
     return T.StructType(
         [
@@ -72,7 +83,7 @@ def read_detail_pages(pages: DataFrame, sel: Selectors = DEFAULT_SELECTORS) -> D
     header_cls, price_cls, grid_cls = sel.header, list(sel.prices), sel.grid
 
     def read_batches(batches):
-        for pdf in batches:
+        for pdf in few_at_once(batches):
             rows = [dom.detail_fields(h, header_cls, price_cls, grid_cls) for h in pdf["html"]]
             out = pd.DataFrame(
                 {
@@ -115,7 +126,7 @@ def read_search_pages(pages: DataFrame, sel: Selectors = DEFAULT_SELECTORS) -> D
     card_cls, pager_cls = sel.card, sel.pager
 
     def read_batches(batches):
-        for pdf in batches:
+        for pdf in few_at_once(batches):
             rows = [dom.search_fields(h, card_cls, pager_cls) for h in pdf["html"]]
             yield pd.DataFrame(
                 {

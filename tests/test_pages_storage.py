@@ -3,6 +3,7 @@
 import datetime as dt
 import gc
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from lares.functions import dom
@@ -57,6 +58,13 @@ def test_page_trees_are_freed_at_once():
         gc.enable()
 
 
+def test_pages_are_read_a_few_at_a_time():
+    frames = [pd.DataFrame({"page_id": range(n)}) for n in (0, 1, 450)]
+    parts = list(P.few_at_once(iter(frames), 200))
+    assert [len(part) for part in parts] == [1, 200, 200, 50]
+    assert pd.concat(parts)["page_id"].tolist() == [0, *range(450)]
+
+
 def test_records_from_pages(spark):
     ts = dt.datetime(2023, 6, 1, 10, 0)
     detail = spark.createDataFrame(
