@@ -7,6 +7,10 @@ is parsed once and then spread over its days.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,66 +135,78 @@ def new_matches(raw: DataFrame, candidates: DataFrame, profiles: DataFrame) -> D
     )
 
 
-def _metres(lat: str, lon: str, lat2: str, lon2: str) -> Column:
-    """Great-circle distance (haversine)."""
-    a, b = F.radians(lat), F.radians(lat2)
-    h = F.sin((b - a) / 2) ** 2 + F.cos(a) * F.cos(b) * F.sin((F.radians(lon2) - F.radians(lon)) / 2) ** 2
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
-
-
-def _axes() -> list[Column]:
+def _axes() -> dict[str, Column]:
     """Position in metres from the Earth's centre, so that cells have one size everywhere."""
     lat, lon = F.radians("lat"), F.radians("lon")
-    return [EARTH_RADIUS_M * x for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return {name: EARTH_RADIUS_M * x for name, x in axes.items()}
+
+
+def nearby_medians(prices: pa.Table, metres: float) -> pa.Table:
+    """Number and median of the other prices within ``metres`` of each own price of a cell.
+
+    ``prices`` has a row per point and price, with ``n`` offers, and holds all that
+    lie near the cell; ``own`` marks those inside it. Each point is compared with
+    them once, so memory grows with the cell's rows and not with its pairs.
+    """
+    column = {name: prices[name].to_numpy() for name in prices.column_names}
+    order = np.argsort(column["unit_price"])
+    values, n, own = (column[name][order] for name in ("unit_price", "n", "own"))
+    at = np.stack([column[axis][order] for axis in "xyz"], axis=1)
+    # The straight line between two points that are this far apart on the sphere.
+    reach = 2 * EARTH_RADIUS_M * math.sin(metres / (2 * EARTH_RADIUS_M))
+    others, medians = np.zeros(len(values), "int64"), np.zeros(len(values))
+    for point in np.unique(at[own], axis=0):
+        apart = ((at - point) ** 2).sum(axis=1)
+        near, here = apart <= reach**2, own & (apart == 0)
+        around, upto = values[near], np.cumsum(n[near])
+        if not len(around):
+            continue
+        others[here] = count = upto[-1] - 1
+        for place in ((count - 1) // 2, count // 2):
+            value, following = around[np.searchsorted(upto, [place, place + 1], side="right").clip(0, len(around) - 1)]
+            # Taking the offer's own price out moves the places from it on by one.
+            medians[here] += np.where(values[here] > value, value, following) / 2
+    kept = prices.select(["bedrooms", "lat", "lon", "unit_price"]).take(order)
+    kept = kept.append_column("comparables", pa.array(others)).append_column("nearby_unit_price", pa.array(medians))
+    return kept.filter(pa.array(others > 0))
 
 
 def compare_nearby(offers: DataFrame, metres: float = 1000.0) -> DataFrame:
     """Each offer's price per m² against the median of those nearby with as many bedrooms.
 
     Offers at one point share their surroundings, so points are compared, not
-    offers: a building with many offers is one row that meets each nearby price
-    once. The median without the offer itself follows from the middle values of
-    all prices around its point. ``offers`` has one row per url and is read three
-    times, so pass a stored table.
+    offers: a building with many offers meets each nearby price once. Every price
+    is sent to the grid cells within reach, and each cell settles its own points,
+    so pairs of offers are never stored, sorted or shuffled. ``offers`` has one row
+    per url and is read twice, so pass a stored table.
     """
     priced = offers.where("area_m2 > 0").withColumn("unit_price", F.col("price") / F.col("area_m2"))
-    place = ["bedrooms", "lat", "lon"]
+    place = ["bedrooms", "lat", "lon", "unit_price"]
     side = 2 * metres
-    cell = [F.floor(x / side).alias(f"c{k}") for k, x in enumerate(_axes())]
-    prices = priced.groupBy(*place, "unit_price").agg(F.count("*").alias("n"))
-    prices = prices.select("bedrooms", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), "unit_price", "n", *cell)
-    points = priced.select(*place).distinct()
-    for k, x in enumerate(_axes()):
+    prices = priced.groupBy(*place).agg(F.count("*").alias("n")).withColumns(_axes())
+    own = F.lit(True)
+    for axis in "xyz":
         # A metre more than the radius keeps pairs at the very edge.
-        reach = F.sequence(F.floor((x - metres - 1) / side), F.floor((x + metres + 1) / side))
-        points = points.select("*", F.explode(reach).alias(f"c{k}"))
-    around = (
-        points.join(prices, ["bedrooms", "c0", "c1", "c2"])
-        .where(_metres("lat", "lon", "lat2", "lon2") <= metres)
-        .groupBy(*place, "unit_price")
-        .agg(F.sum("n").alias("n"))
-    )
-    here = Window.partitionBy(*place)
-    ranked = around.select(
-        "*", F.sum("n").over(here.orderBy("unit_price")).alias("upto"), F.sum("n").over(here).alias("total")
-    )
-    # The two middle places among the total - 1 other prices, from 0.
-    low, high = F.floor((F.col("total") - 2) / 2), F.floor((F.col("total") - 1) / 2)
-    at = lambda position: F.max(
-        F.when((position < F.col("upto")) & (position >= F.col("upto") - F.col("n")), F.col("unit_price"))
+        first, last = [F.floor((F.col(axis) + way * (metres + 1)) / side) for way in (-1, 1)]
+        prices = prices.select("*", F.explode(F.sequence(first, last)).alias(f"c{axis}"))
+        own = own & (F.col(f"c{axis}") == F.floor(F.col(axis) / side))
+
+    def settle(rows: pa.Table) -> pa.Table:
+        return nearby_medians(rows, metres)
+
+    cell = ["bedrooms", "cx", "cy", "cz"]
+    whole = Window.partitionBy(*cell)
+    medians = (
+        prices.withColumn("own", own)
+        .withColumns({"settles": F.max("own").over(whole), "offers": F.sum("n").over(whole)})
+        .where("settles and offers > 1")
+        .groupBy(*cell)
+        .applyInArrow(settle, "bedrooms int, lat double, lon double, unit_price double, comparables long, nearby_unit_price double")
     )
-    middles = ranked.where("total > 1").groupBy(*place).agg(
-        (F.max("total") - 1).alias("comparables"),
-        at(low).alias("low"), at(low + 1).alias("low_next"), at(high).alias("high"), at(high + 1).alias("high_next"),
-    )
-    # Taking the offer's own price out moves the places from it on by one.
-    without = lambda name: F.when(F.col("unit_price") > F.col(name), F.col(name)).otherwise(F.col(f"{name}_next"))
-    median = (without("low") + without("high")) / 2
-    return (
-        priced.join(middles, place)
-        .withColumn("nearby_unit_price", median)
-        .withColumn("ratio", F.try_divide("unit_price", "nearby_unit_price"))
-        .select("url", "neighbourhood", "price", "unit_price", "comparables", "nearby_unit_price", "ratio")
+    return priced.join(medians, place).select(
+        "url", "neighbourhood", "price", "unit_price", "comparables", "nearby_unit_price",
+        F.try_divide("unit_price", "nearby_unit_price").alias("ratio"),
     )
 
 

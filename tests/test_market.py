@@ -12,6 +12,7 @@ import brute
 import rules
 from lares.jobs import common, geocoding, market, parsing
 from lares.operators import clean, geo
+from lares.operators import market as operators
 from lares.plans import layers
 from lares.schemas import LANDING_COLUMNS
 from lares.session import scratch_path
@@ -56,6 +57,23 @@ def offers(folder, seen, points):
     return found
 
 
+def most_shuffled(frame):
+    """Rows of the largest shuffle of a collected frame."""
+    found, open_nodes = [0], [frame._jdf.queryExecution().executedPlan()]
+    while open_nodes:
+        node = open_nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            open_nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            open_nodes.append(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            found.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        open_nodes += [children.apply(k) for k in range(children.size())]
+    return max(found)
+
+
 def test_price_drops(spark, folder, complete):
     expected = set()
     for url, rows in complete.dropna(subset=["price"]).groupby("url"):
@@ -158,6 +176,14 @@ def test_prices_nearby_with_many_offers_at_one_point(spark):
     assert {r.url: (r.unit_price, r.comparables, r.nearby_unit_price) for r in got} == expected
 
 
+def test_prices_nearby_do_not_shuffle_pairs_of_offers(spark):
+    rows = [(f"u{k}", "n", 1000 + k, 10, 2, -23.5 + k % 20 * 1e-5, -46.6 + k // 20 * 1e-5) for k in range(400)]
+    schema = "url string, neighbourhood string, price int, area_m2 int, bedrooms int, lat double, lon double"
+    found = operators.compare_nearby(spark.createDataFrame(rows, schema))
+    assert {r.comparables for r in found.collect()} == {399}
+    assert most_shuffled(found) <= 8 * 400
+
+
 def test_misplaced_rows_name_another_neighbourhood(spark):
     """Two squares made up for the test; the second name has a composed accent, its listing a decomposed one."""
     from lares.operators.market import misplaced
