@@ -119,19 +119,9 @@ def new_matches(raw: DataFrame, candidates: DataFrame, profiles: DataFrame) -> D
     """
     versions = offered(clean.with_numbers(clean.complete_versions(raw)))
     located = geo.attach_best(versions, candidates).where("lat is not null and lon is not null")
-    first_seen = located.groupBy("url").agg(F.min("snapshot_date").alias("first_seen"))
-    first_fit = (
-        recommend.match_profiles(located.select(*SERVING_COLUMNS), profiles)
-        .groupBy("profile_id", "url")
-        .agg(F.min(F.struct("snapshot_date", "price")).alias("m"))
-        .select("profile_id", "url", F.col("m.snapshot_date").alias("match_date"), "m.price")
-    )
-    entered = profiles.select("profile_id", F.to_date("created_at").alias("entered")).distinct()
-    return (
-        first_fit.join(entered, "profile_id")
-        .where("match_date > entered")
-        .join(first_seen, "url")
-        .select("profile_id", "url", "match_date", "price", (F.col("first_seen") == F.col("match_date")).alias("new_listing"))
+    return recommend.first_fits(located, profiles).where(F.col("snapshot_date") > F.to_date("created_at")).select(
+        "profile_id", "url", F.col("snapshot_date").alias("match_date"), "price",
+        (F.col("first_seen") == F.col("snapshot_date")).alias("new_listing"),
     )
 
 

@@ -147,3 +147,58 @@ def match_profiles(serving: DataFrame, profiles: DataFrame) -> DataFrame:
     by_any = offered.join(wanted.where("p_neighbourhood is null"), fitting)
     out = ["profile_id", *SERVING_COLUMNS]
     return by_name.select(*out).unionByName(by_any.select(*out))
+
+
+def first_fits(versions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each profile and url, the first day with a fitting version and its lowest price that day.
+
+    All versions of a url travel together, so a pair is settled where it meets and
+    pairs are never sorted or grouped. A url whose price changed can meet a profile
+    in several price ranges; the one that holds the price found counts.
+    ``profiles`` has one row per profile_id. Adds ``first_seen``, the url's first day.
+    """
+    ceilings = [column for column, _ in CEILINGS if column != "price"]
+    histories = versions.groupBy("url").agg(
+        F.collect_set(F.struct("snapshot_date", "price", *ceilings, "neighbourhood", "furnished")).alias("versions"),
+        F.min("snapshot_date").alias("first_seen"),
+        *[F.min(column).alias(f"least_{column}") for column, _ in CEILINGS],
+    )
+
+    def keys(version: Column) -> Column:
+        """Where a version meets profiles: those of its neighbourhood and those of any, which is empty."""
+        places = F.array(version["neighbourhood"], F.lit(""))
+        return F.flatten(F.transform(places, lambda place: F.transform(
+            price_ranges(version["price"]),
+            lambda r: F.struct(place.alias("place"), version["furnished"].alias("label"), r.alias("range")),
+        )))
+
+    meeting = histories.select("*", F.explode(F.array_distinct(F.flatten(F.transform("versions", keys)))).alias("key"))
+    wanted = profiles.select(
+        "profile_id",
+        "created_at",
+        *[F.col(ceiling) for _, ceiling in CEILINGS],
+        F.coalesce("neighbourhood", F.lit("")).alias("p_place"),
+        furnished_label(F.col("furnished")).alias("p_label"),
+        F.explode(ceiling_ranges(F.col("max_price"))).alias("p_range"),
+    )
+
+    def fitting(version: Column) -> Column:
+        cond = (version["furnished"] == F.col("p_label")) & F.col("p_place").isin(F.lit(""), version["neighbourhood"])
+        for column, ceiling in CEILINGS:
+            cond = cond & (version[column] <= F.col(ceiling))
+        return cond
+
+    same = F.lit(True)
+    for part in ("place", "label", "range"):
+        same = same & (F.col(f"key.{part}") == F.col(f"p_{part}"))
+    # Most pairs that don't fit exceed a ceiling in every version, which is cheap to see.
+    for column, ceiling in CEILINGS:
+        same = same & (F.col(f"least_{column}") <= F.col(ceiling))
+    first = F.array_min(F.filter("versions", fitting))
+    # A one-row generator keeps the search from being copied into the filter.
+    found = meeting.join(wanted, same).select(
+        "profile_id", "created_at", "url", "first_seen", "p_range", F.inline(F.array(first))
+    )
+    return found.where(F.array_contains(price_ranges(F.col("price")), F.col("p_range"))).select(
+        "profile_id", "created_at", "url", "first_seen", "snapshot_date", "price"
+    )

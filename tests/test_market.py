@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -14,7 +14,7 @@ from lares.jobs import common, geocoding, market, parsing
 from lares.operators import clean, geo
 from lares.operators import market as operators
 from lares.plans import layers
-from lares.schemas import LANDING_COLUMNS
+from lares.schemas import CEILINGS, LANDING_COLUMNS
 from lares.session import scratch_path
 
 OFFER = ["address", "neighbourhood", "floor_label", "area_m2", "price_per_m2", "bedrooms", "suites", "parking",
@@ -140,6 +140,26 @@ def test_new_matches(spark, folder, seen, points):
     assert {tuple(r) for r in market.new_matches_for_profiles(spark, folder).collect()} == expected
 
 
+def test_new_matches_do_not_shuffle_pairs(spark):
+    """Made-up listings that all fit every made-up buyer, each at two prices."""
+    features = "['72 m²', '2 quartos', '1 vaga', '2 Banheiros', 'Mobiliado']"
+    place = "['Rua Azul', ' Centro', ' São Paulo/SP']"
+    lines = [(f"{day}/05/2023", f"u{k}", place, "Centro", f"R$ {price + k}", features)
+             for k in range(60) for day, price in (("02", 900000), ("03", 500000))]
+    raw = clean.landing_to_raw(spark.createDataFrame(lines, ", ".join(f"{c} string" for c in LANDING_COLUMNS)))
+    query = rules.geocode_query(clean.complete_versions(raw).first()["address"])
+    point = spark.createDataFrame([(query, -23.5, -46.6)], "query string, lat double, lon double")
+    ceilings = [c for _, c in CEILINGS]
+    buyers = spark.createDataFrame(
+        [(k, None, True, datetime(2023, 5, 1), 1000000, *[2**31 - 1] * 7) for k in range(50)],
+        "profile_id long, neighbourhood string, furnished boolean, created_at timestamp, " + ", ".join(f"{c} int" for c in ceilings),
+    )
+    found = operators.new_matches(raw, point, buyers)
+    got = {tuple(r) for r in found.collect()}
+    assert got == {(p, f"u{k}", date(2023, 5, 2), 900000 + k, True) for p in range(50) for k in range(60)}
+    assert most_shuffled(found) < 50 * 60
+
+
 def _metres(a, b):
     (lat, lon), (lat2, lon2) = [tuple(map(math.radians, p)) for p in (a, b)]
     h = math.sin((lat2 - lat) / 2) ** 2 + math.cos(lat) * math.cos(lat2) * math.sin((lon2 - lon) / 2) ** 2
