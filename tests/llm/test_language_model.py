@@ -86,6 +86,16 @@ def test_scores_equal_a_plain_calculation(spark):
         assert row.score == pytest.approx(plain.score(text), rel=1e-9)
 
 
+def test_words_of_many_texts_are_read_at_once():
+    long = "x" * 40
+    texts = ["The cat\x0bthe", None, f" {long}\t{long}y É\x1cé ", "", "abcdefgh abcdefghi abcdefgh"]
+    split = [words(text)[1:] for text in texts]
+    hashes, lengths = ngrams.words_of(texts)
+    assert lengths.tolist() == [len(some) for some in split]
+    met = dict(zip(sum(split, []), hashes.tolist()))
+    assert len(set(met.values())) == len(met) and [met[word] for word in sum(split, [])] == hashes.tolist()
+
+
 def test_an_untrained_model_scores_every_text(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert all(np.isfinite(r.score) and r.n_known == 0 for r in ngrams.score_texts(docs, F.lit(True)).collect())
