@@ -33,3 +33,11 @@ def test_cached_ids_equal_plain_encoding(name):
     found = TextEncoder(tokenizer_file(name)).encode(TEXTS * 2)
     for text, ids in zip(TEXTS * 2, found):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_marks_after_a_word_need_no_new_encoding():
+    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    expected = encoder.tokenizer.encode("some$$$ words").ids
+    encoder.encode(["some words", "other$$$"])
+    encoder.tokenizer = None
+    assert np.frombuffer(encoder.encode(["some$$$ words"])[0], "<u4").tolist() == expected
