@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lares.llm.maintext import extract_main_text, main_text
-from lares.llm.phrases import collocations, phrase_dictionary
+from lares.llm.phrases import ChunkPhrases, PhraseSums, collocations, parse, phrase_dictionary
 from lares.llm.spellings import document_words, group_spellings
 
 PARAGRAPHS = ["The first paragraph says a good deal about the matter at hand.", "Short one.", "The last &lt;p&gt; closes it."]
@@ -122,3 +122,13 @@ def test_phrases_equal_a_count_of_all_texts(spark):
     assert wanted and set(map(tuple, collocations(docs, top=20).collect())) == wanted
     assert phrase_dictionary(docs).where("n > 10").count() > 0
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_a_task_writes_a_phrase_once():
+    place, chunks, kept = parse([None, "New\t york , a", "new york!A"], every=1 << 60)
+    assert (place.tolist(), chunks, kept.tolist()) == ([1, 2], ["new york.a"] * 2, [3, 3])
+    sums = PhraseSums()
+    for row in ["2\n3\nnew york city\nen", "3\n2\nnew york.a\nen"]:
+        sums.add(ChunkPhrases([row]), lambda keys: keys == keys)
+    counts = {"new": 5, "york": 5, "city": 2, "new york": 5, "york city": 2, "new york city": 2}
+    assert sorted(sums.rows()) == sorted(("en", phrase, phrase.count(" ") + 1, n) for phrase, n in counts.items())
