@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lares.llm.tokens import TextEncoder, tokenizer_file
+from lares.llm.tokens import ROWS, TextEncoder, few_rows, tokenizer_file
 
 # Texts with odd white space, marks and scripts, made up for the test.
 TEXTS = [
@@ -41,3 +42,11 @@ def test_marks_after_a_word_need_no_new_encoding():
     encoder.encode(["some words", "other$$$"])
     encoder.tokenizer = None
     assert np.frombuffer(encoder.encode(["some$$$ words"])[0], "<u4").tolist() == expected
+
+
+def test_a_large_batch_is_encoded_in_parts():
+    sizes = [2 * ROWS + 1, 0, 1]
+    batches = [pa.record_batch([pa.array(range(size), "int64")], ["doc_id"]) for size in sizes]
+    parts = list(few_rows(iter(batches)))
+    assert [len(part) for part in parts] == [ROWS, ROWS, 1, 1]
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches(batches)
