@@ -5,10 +5,12 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lares.llm.maintext import extract_main_text, main_text
-from lares.llm.phrases import ChunkPhrases, PhraseSums, collocations, parse, phrase_dictionary
+from lares.llm.phrases import ChunkPhrases, PhraseSums, collocations, parse, phrase_dictionary, write_phrases
 from lares.llm.spellings import document_words, group_spellings
+from lares.llm.staging import stage
 
 PARAGRAPHS = ["The first paragraph says a good deal about the matter at hand.", "Short one.", "The last &lt;p&gt; closes it."]
 ARTICLE = "".join(f"<p>{text}" for text in PARAGRAPHS)
@@ -132,3 +134,12 @@ def test_a_task_writes_a_phrase_once():
         sums.add(ChunkPhrases([row]), lambda keys: keys == keys)
     counts = {"new": 5, "york": 5, "city": 2, "new york": 5, "york city": 2, "new york city": 2}
     assert sorted(sums.rows()) == sorted(("en", phrase, phrase.count(" ") + 1, n) for phrase, n in counts.items())
+
+
+def test_of_all_tasks_one_writes_a_phrase(spark):
+    rows = [("en", f"word{k} new york", 3, 2) for k in range(60)]
+    chunks = spark.createDataFrame(rows, "lang string, chunk string, kept int, n long").repartition(6)
+    stored = stage(chunks.withColumn("part", F.spark_partition_id()), "chunks")
+    assert stored.rdd.getNumPartitions() > 1
+    written = write_phrases(stored, 30).where("size > 0")
+    assert sorted(map(tuple, written.collect())) == [("en", "new", 1, 120), ("en", "new york", 2, 120), ("en", "york", 1, 120)]
