@@ -58,6 +58,47 @@ def test_page_trees_are_freed_at_once():
         gc.enable()
 
 
+# Made up for the test: markup that is ordinary, unusual or broken, each on its own and between wanted elements.
+MARKUP = [
+    "", "text &amp; more", "<br>", "<br/>", "<li>a<li>b", "</x>", "<!-- note -->", "<!-- a -- b -->", "<!-->", "<!DOCTYPE html>",
+    "<?pi?>", "72 < 80", "<P CLASS='b' id=x>y</P>", '<p class="b&#32;">y</p>', '<p class="b"id="x">y</p>', "<p class=b/>y</p>",
+    "<p class>y</p>", '<p a="<div>" class="b">y</p>', "<p a\u00a0class='b'>y</p>", "<svg class='mk41 off'/>z", "<!--", "<p class='b",
+    "<script>var t='</p>';</script>", "<SCRIPT>a</Script >", "<script>never ended", "<style>p {}</style>", "<x-y:z a>u</x-y:z>",
+    "&copy", "<a href=/x/ class=b>v</a>", "</div></div>", "<![CDATA[x]]>",
+]
+
+
+def test_all_markup_is_read_as_the_standard_parser_reads_it():
+    shown = lambda node: (node.tag, node.attrs, [shown(c) if isinstance(c, dom.Node) else (str(c), c.raw) for c in node.children])
+    for odd in MARKUP:
+        page = f'<main><p class="b">{odd}</p>{odd}<div class="g">a{odd}<p>b</p></div>{odd}</main><p class="b">c</p>'
+        tree = dom.Node("#document", {})
+        standard = dom._TreeBuilder(tree)
+        standard.feed(page)
+        standard.close()
+        standard.end_text()
+        assert shown(dom.parse(page)) == shown(tree), odd
+        wanted = [("p", "b"), ("div", "g"), ("p", "")]
+        expected = {key: [shown(x) for x in dom.iter_elements(tree) if (x.tag, x.attrs.get("class")) == key] for key in wanted}
+        assert {key: [shown(x) for x in found] for key, found in dom.find_elements(page, wanted).items()} == expected, odd
+
+
+def test_only_selected_elements_are_built_and_ordinary_markup_skips_the_standard_parser(monkeypatch):
+    built, fed = [], []
+
+    class Counted(dom.Node):
+        def __init__(self, tag, attrs):
+            built.append(tag)
+            super().__init__(tag, attrs)
+
+    monkeypatch.setattr(dom, "Node", Counted)
+    monkeypatch.setattr(dom.HTMLParser, "feed", lambda self, rest: fed.append(rest))
+    page = "<!DOCTYPE html><ul><li id='1'>x</li></ul><!-- y --><div class='g'><p>a</p>b</div><span class='z'>c</span>\n"
+    assert dom.detail_fields(page, "h", ["p"], "g")["cells"] == [{"text": "a", "absent": False}, {"text": "b", "absent": False}]
+    assert built == ["div", "p"]
+    assert fed == ["\n"]
+
+
 def test_pages_are_read_a_few_at_a_time():
     frames = [pd.DataFrame({"page_id": range(n)}) for n in (0, 1, 450)]
     parts = list(P.few_at_once(iter(frames), 200))
