build_landing: quote plain list items without looking for escapes

Symptom: Building landing rows took 1829 CPU seconds per input GB, 516 of them in the JVM.
Evidence: The stage that writes addresses and features as list text took most of the JVM's time; searching a text for any unusual character costs about six times as much as matching it as plain.
Fix: An item is matched as a whole first, and plain ones, which most are, only get their quotes; all others are escaped as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1506 -> 822 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 95 -> 42 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 7138 -> 3475 s, shuffle 2.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 229 -> 98 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1270 -> 833 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 82 -> 46 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -53,8 +53,10 @@ def neighbourhood_token(tokens) -> Column:
     return F.replace(F.try_element_at(as_col(tokens), F.lit(-2)), F.lit(" "), F.lit(""))
 
 
-# Characters that every Unicode version prints as they are: most texts hold no others.
-_PLAIN = r"\x20-\x7e\u00a1-\u00ac\u00ae-\u0377"
+# Texts of characters that every Unicode version prints as they are, and those without apostrophes and backslashes too:
+# most texts. Matching a whole text takes a fraction of the time of searching it for any other character.
+_PRINTED = r"^[\x20-\x7e\u00a1-\u00ac\u00ae-\u0377]*+\z"
+_PLAIN = r"^[\x20-\x26\x28-\x5b\x5d-\x7e\u00a1-\u00ac\u00ae-\u0377]*+\z"
 
 
 @cache
@@ -79,8 +81,8 @@ def _escape_char(piece: Column) -> Column:
     )
 
 
-def quote_item(item: Column) -> Column:
-    """One string as Python's repr writes it inside a list."""
+def _escaped_item(item: Column) -> Column:
+    """One string in the quotes and with the escapes that Python's repr gives it."""
     double = item.contains("'") & ~item.contains('"')
     body = F.replace(item, F.lit("\\"), F.lit("\\\\"))
     body = F.when(double, body).otherwise(F.replace(body, F.lit("'"), F.lit("\\'")))
@@ -89,11 +91,16 @@ def quote_item(item: Column) -> Column:
     escaped = _non_printable()
     pieces = F.regexp_extract_all(body, F.lit(f"(?s)[^{escaped}]+|."), F.lit(0))
     spelled = F.array_join(F.transform(pieces, lambda p: F.when(p.rlike(f"^[{escaped}]"), _escape_char(p)).otherwise(p)), "")
-    body = F.when(body.rlike(f"[^{_PLAIN}]"), spelled).otherwise(body)
+    body = F.when(body.rlike(_PRINTED), body).otherwise(spelled)
     quote = F.when(double, F.lit('"')).otherwise(F.lit("'"))
     return F.concat(quote, body, quote)
 
 
+def quote_item(item: Column) -> Column:
+    """One string as Python's repr writes it inside a list."""
+    return F.when(item.rlike(_PLAIN), F.concat(F.lit("'"), item, F.lit("'"))).otherwise(_escaped_item(item))
+
+
 def serialize_list(col) -> Column:
     """A list of strings as the text Python prints for it, e.g. ``['72 m²', '2 quartos']``."""
     items = as_col(col)

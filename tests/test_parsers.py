@@ -165,9 +165,22 @@ def test_serialize_list_matches_python_repr(spark):
         ["tab\there", "new\nline", "cr\rx", "nbsp\xa0here", "zero\u200bwidth", "emoji \U0001F600", ""],
         ["bell\x07", "del\x7f", "line\u2028sep", "ideographic\u3000space"],
         ["newer emoji \U0001FAE0\U0001FAE8 varanda", "soft\xadhyphen", "unassigned \u0378\U000E0FFF", "private \ue000", "漢字 'x'"],
+        ["ends in a new line\n", "\n", "'", "\\", '"', "'\n", "é\x85", "ends in a return\r"],
         [],
     ]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lists)], "i int, items array<string>")
     got = {r["i"]: r["s"] for r in df.select("i", text.serialize_list("items").alias("s")).collect()}
     for i, items in enumerate(lists):
         assert got[i] == repr(items), (got[i], repr(items))
+
+
+def test_serialize_list_leaves_out_missing_items(spark):
+    df = spark.createDataFrame([(0, None), (1, [None]), (2, ["a", None, "b'"])], "i int, items array<string>")
+    got = [r["s"] for r in df.select("i", text.serialize_list("items").alias("s")).orderBy("i").collect()]
+    assert got == [None, "[]", "['a', \"b'\"]"]
+
+
+def test_plain_items_are_only_quoted(monkeypatch, spark):
+    monkeypatch.setattr(text, "_escaped_item", lambda item: F.lit("escaped"))
+    df = spark.createDataFrame([(["72 m²", "Não - Varanda", "", "a'b", "a\\b", "a\n"],)], "items array<string>")
+    assert df.select(text.serialize_list("items")).first()[0] == "['72 m²', 'Não - Varanda', '', escaped, escaped, escaped]"
